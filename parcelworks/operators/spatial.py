@@ -4,16 +4,17 @@ Spark has no spatial predicate, so the join is built from DataFrame pieces:
 
 1. Every ring of every district is cut into edges, and each edge is assigned
    to the horizontal latitude bands its y-range touches.
-2. The edges of one band are gathered into one row (an array), together with
-   a map from district id to name. The table's size depends only on the
-   boundary layer, never on the facts.
+2. The edges of one band are gathered into one row (an array). The table's
+   size depends only on the boundary layer, never on the facts, and an upper
+   bound of it is computed from the rings before it is built.
 3. Each fact row is joined to the row of its own band (an equi-join, many to
    one). With the table broadcast the facts are never shuffled.
 4. Higher-order functions cast a ray towards +x: a point is inside a part when
    it crosses that part's edges an odd number of times (which also handles
    holes) and lies on none of them. A point on an edge or vertex is not inside.
-5. ``explode_outer`` of the matching names yields one row per containing
-   district, and one row with NULL for a point without a match or coordinates.
+5. ``explode_outer`` of the matching district ids yields one row per
+   containing district, and one row with NULL for a point without a match or
+   coordinates; names come from a broadcast of the district list.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 # Latitude band height in degrees. Smaller bands mean fewer candidate edges per
 # point but more copies of long edges.
-DEFAULT_BAND_HEIGHT = 0.05
+DEFAULT_BAND_HEIGHT = 0.01
 # Largest band/edge count the index may have and still be broadcast; beyond it
 # the join falls back to a shuffle join on the band key.
-MAX_BROADCAST_EDGES = 2_000_000
+MAX_BROADCAST_EDGES = 5_000_000
 
 
 def district_edges(districts: DataFrame) -> DataFrame:
@@ -49,41 +50,69 @@ def district_edges(districts: DataFrame) -> DataFrame:
 
 
 def band_index(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
-    """Edges grouped by latitude band, with the names of the districts present."""
+    """Edges grouped by latitude band: one row per band with an array of edges."""
     h = F.lit(float(band_height))
     edges = district_edges(districts)
     low = F.floor(F.least("y1", "y2") / h)
     high = F.floor(F.greatest("y1", "y2") / h)
     banded = edges.withColumn("band", F.explode(F.sequence(low, high)))
-    names = districts.select("feature_id", "DistrictName")
-    return (banded.join(names, "feature_id")
-            .groupBy("band")
+    return (banded.groupBy("band")
             .agg(F.collect_list(F.struct(
-                    F.struct(F.col("feature_id").alias("fid"), F.col("part").alias("part")).alias("key"),
-                    "x1", "y1", "x2", "y2")).alias("edges"),
-                 F.map_from_entries(F.array_distinct(F.collect_list(
-                     F.struct("feature_id", "DistrictName")))).alias("names")))
+                F.struct(F.col("feature_id").alias("fid"), F.col("part").alias("part")).alias("key"),
+                "x1", "y1", "x2", "y2")).alias("edges")))
 
 
-def _matching_names(px: Column, py: Column, edges: Column, names: Column) -> Column:
-    """Names of the districts containing (px, py), from the edges of its band."""
-    spans = F.filter(edges, lambda e: ((e["y1"] <= py) & (py <= e["y2"]))
-                     | ((e["y2"] <= py) & (py <= e["y1"])))
-    on_edge = F.transform(
+def index_size_bound(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> int:
+    """Upper bound of the band index's edge entries, from ring sizes and heights.
+
+    An edge appears in at most ``2 + |dy| / h`` bands, so a ring contributes at
+    most ``2 * edges + (sum of |dy|) / h``. One small aggregate over the layer,
+    without building the index.
+    """
+    h = float(band_height)
+    per_ring = F.transform(
+        "coordinates",
+        lambda part: F.transform(part, lambda ring: F.struct(
+            F.size(ring).alias("n"),
+            F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(ring) - 1, F.lit(1))), F.lit(0.0),
+                        lambda acc, i: acc + F.abs(F.coalesce(ring[i][1] - ring[i - 1][1], F.lit(0.0))))
+            .alias("dy"))))
+    rings = districts.select(F.explode(F.flatten(per_ring)).alias("r"))
+    row = rings.agg(F.sum(F.col("r.n") * 2 + 2).alias("n"), F.sum("r.dy").alias("dy")).collect()[0]
+    return int((row["n"] or 0) + (row["dy"] or 0.0) / h) + 1
+
+
+def _span_edges(px: Column, py: Column, edges: Column) -> Column:
+    """Edges of the band whose y-range covers the point's latitude."""
+    return F.filter(edges, lambda e: ((e["y1"] <= py) & (py <= e["y2"]))
+                    | ((e["y2"] <= py) & (py <= e["y1"])))
+
+
+def _on_edge_keys(px: Column, py: Column, spans: Column) -> Column:
+    """Parts having an edge (or vertex) the point lies on exactly."""
+    return F.transform(
         F.filter(spans, lambda e: ((e["x2"] - e["x1"]) * (py - e["y1"])
                                    == (e["y2"] - e["y1"]) * (px - e["x1"]))
                  & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))),
         lambda e: e["key"])
-    crossings = F.transform(
+
+
+def _crossing_keys(px: Column, py: Column, spans: Column) -> Column:
+    """One entry per edge the ray from the point towards +x crosses (half-open in y)."""
+    return F.transform(
         F.filter(spans, lambda e: ((e["y1"] > py) != (e["y2"] > py))
                  & (px < e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"]))),
         lambda e: e["key"])
+
+
+def _inside_ids(crossings: Column, on_edge: Column) -> Column:
+    """Ids of the districts with a part crossed an odd number of times and not
+    touched by the point."""
     inside = F.filter(
         F.array_distinct(crossings),
         lambda k: (F.size(F.filter(crossings, lambda c: c == k)) % 2 == 1)
         & ~F.array_contains(on_edge, k))
-    fids = F.array_distinct(F.transform(inside, lambda k: k["fid"]))
-    return F.transform(fids, lambda f: F.element_at(names, f))
+    return F.array_distinct(F.transform(inside, lambda k: k["fid"]))
 
 
 def attach_district(facts: DataFrame, districts: DataFrame,
@@ -96,20 +125,25 @@ def attach_district(facts: DataFrame, districts: DataFrame,
     ``districts`` must hold ``feature_id``, ``DistrictName`` and lon/lat
     ``coordinates``. A point inside two districts yields two rows.
 
-    The band index is counted first (a small job over the boundary layer only)
-    and broadcast when it is within ``max_broadcast_edges`` band/edge entries;
-    otherwise Spark shuffles both sides on the band key.
+    The band index is broadcast when the upper bound of its band/edge entries
+    (one small aggregate over the boundary layer) is within
+    ``max_broadcast_edges``; otherwise Spark shuffles both sides on the band
+    key, and AQE splits a band that holds many points.
     """
     index = band_index(districts, band_height)
-    entries = index.select(F.sum(F.size("edges"))).collect()[0][0] or 0
-    if entries <= max_broadcast_edges:
+    if index_size_bound(districts, band_height) <= max_broadcast_edges:
         index = F.broadcast(index)
     h = F.lit(float(band_height))
     keyed = facts.withColumn("_band", F.floor(F.col(lat_col) / h))
     joined = keyed.join(index, F.col("_band") == F.col("band"), "left")
-    names = _matching_names(F.col(lon_col), F.col(lat_col), F.col("edges"), F.col("names"))
-    out_cols = [F.col(f"`{c}`") for c in facts.columns if c != name_col]
-    return (joined
-            .select(*out_cols, names.alias("_names"))
-            .select(*[F.col(f"`{c}`") for c in facts.columns if c != name_col],
-                    F.explode_outer("_names").alias(name_col)))
+    px, py = F.col(lon_col), F.col(lat_col)
+    keep = [F.col(f"`{c}`") for c in facts.columns if c != name_col]
+    # Each array is computed once in its own projection; Spark does not merge
+    # projections that would repeat a non-trivial expression.
+    spans = joined.select(*keep, _span_edges(px, py, F.col("edges")).alias("_spans"))
+    tested = spans.select(*keep, _crossing_keys(px, py, F.col("_spans")).alias("_cross"),
+                          _on_edge_keys(px, py, F.col("_spans")).alias("_on"))
+    ids = tested.select(*keep, F.explode_outer(_inside_ids(F.col("_cross"), F.col("_on"))).alias("_fid"))
+    # One row per district of the layer: bounded by the layer, not the facts.
+    names = F.broadcast(districts.select(F.col("feature_id").alias("_fid"), F.col("DistrictName").alias(name_col)))
+    return ids.join(names, "_fid", "left").select(*keep, F.col(name_col))

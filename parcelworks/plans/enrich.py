@@ -11,7 +11,6 @@ reach the Parquet scan, and only the columns a report needs are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelworks.operators import clean, features, outliers, quality, spatial
 from parcelworks.sources import boundaries, rates
@@ -101,13 +100,12 @@ def sold_iqr(t: Tables) -> DataFrame:
     return outliers.remove_outliers(outlier_flagged_sold(enriched_sold(t)))
 
 
-def one_row_per_sale(df: DataFrame) -> DataFrame:
-    """Drop the district repeats of a sale, keeping one row per extract line.
+def sold_iqr_lines(t: Tables) -> DataFrame:
+    """Outlier-free sales, one row per extract line (without district repeats).
 
-    The repeats of a line share every column but the district, so the first
-    district by name is kept; this is a shuffle on the line key.
+    Fences come from the enriched rows, as for ``sold_iqr``; a line's flags do
+    not depend on its district, so flagging the lines before the district join
+    gives each line once without a shuffle.
     """
-    keys = ["source_file", "line_no"]
-    others = [c for c in df.columns if c not in keys and c != "DistrictName"]
-    return (df.groupBy(*keys)
-            .agg(*[F.first(c).alias(c) for c in others], F.min("DistrictName").alias("DistrictName")))
+    fences = outliers.iqr_fences(enriched_sold(t))
+    return outliers.remove_outliers(outliers.iqr_flags(featured_sales(t), fences))

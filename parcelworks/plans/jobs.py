@@ -532,3 +532,71 @@ def export_flagged_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     back = export(spark, flagged, f"{new_run_folder(spark, 'export')}/enriched_sold_flagged")
     return back.select("source_file", "line_no", "DistrictName", "CloseDate", "ListingContractDate",
                        "PurchaseContractDate", "ContractStatusChangeDate", "negative_timeline_flag")
+
+
+# ------------------------------------------------------------ estimation
+
+def sale_price_estimate(spark: SparkSession, data_dir: str,
+                        split_date: str = "2026-07-01") -> DataFrame:
+    """Estimated close price of each held-out outlier-free sale (closing on or
+    after ``split_date``), from group medians learned on earlier sales."""
+    from parcelworks.operators import pricing
+
+    lines = enrich.sold_iqr_lines(_t(spark, data_dir))
+    train, test = pricing.split_by_close_date(lines, split_date)
+    model = pricing.fit_price_model(train)
+    return pricing.predict_prices(model, test).select("source_file", "line_no", "predicted_close_price")
+
+
+# ------------------------------------------------------------- area report
+
+AREA_CITY = "Port Alder"
+
+
+def area_report(spark: SparkSession, data_dir: str, city: str = AREA_CITY,
+                months: tuple[str, str] | None = None, top: int = 10) -> DataFrame:
+    """Figures for a one-area market report, as one long table.
+
+    Both fact tables are sliced to the area (and optional month range) before
+    any aggregate. Sections: ``trends`` (monthly prices, days on market, sales,
+    new listings and absorption), ``pricing`` and ``activity`` (whole-period
+    figures), ``top_agents`` and ``top_offices`` (by sales volume). Each row
+    is (section, label, metric, value).
+    """
+    t = _t(spark, data_dir)
+    sold = reports.slice_market(enrich.sold_iqr(t), months=months, city=[city])
+    listings = reports.slice_market(enrich.enriched_listings(t), months=months, city=[city])
+    trends = reports.market_trends_combined(reports.monthly_market_trends(sold),
+                                            reports.monthly_new_listings(listings))
+
+    def long(df: DataFrame, section: str, label: F.Column, metrics: list[str]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                            for m in metrics])
+        return df.select(F.lit(section).alias("section"), label.cast("string").alias("label"),
+                         F.inline(entries))
+
+    pricing = sold.agg(
+        F.median("ClosePrice").alias("median_close_price"),
+        F.median("price_per_sqft").alias("median_price_per_sqft"),
+        F.median("list_to_close_ratio").alias("median_list_to_close"),
+        F.median("close_to_original_list_ratio").alias("median_close_to_orig"),
+        F.median("DaysOnMarket").alias("median_dom"))
+    activity_sold = sold.agg(F.count("ClosePrice").alias("closed_sales"),
+                             F.count_distinct("ListAgentFullName").alias("active_agents"),
+                             F.count_distinct("ListOfficeName").alias("active_offices"))
+    activity_list = listings.agg(F.count("ListingKey").alias("new_listings"))
+    agents = reports.top_listing_agents(sold, top)
+    offices = reports.top_listing_offices(sold, top)
+    return _union([
+        long(trends, "trends", F.col("year_month"),
+             ["median_close_price", "median_price_per_sqft", "median_dom", "closed_sales_count",
+              "new_listings_count", "absorption_rate"]),
+        long(pricing, "pricing", F.lit(city), ["median_close_price", "median_price_per_sqft",
+                                                "median_list_to_close", "median_close_to_orig", "median_dom"]),
+        long(activity_sold, "activity", F.lit(city), ["closed_sales", "active_agents", "active_offices"]),
+        long(activity_list, "activity", F.lit(city), ["new_listings"]),
+        long(agents, "top_agents", F.concat_ws(" <", "ListAgentFullName", "ListAgentEmail"),
+             ["units_sold", "total_sales_volume", "median_close_price"]),
+        long(offices, "top_offices", F.col("ListOfficeName"),
+             ["units_sold", "total_sales_volume", "unique_agents"]),
+    ])
