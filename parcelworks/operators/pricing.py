@@ -17,7 +17,7 @@ AQE, which broadcasts them at runtime when they are small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import safe_ratio
@@ -28,12 +28,16 @@ MIN_GROUP_SALES = 20
 DEFAULT_SPLIT_DATE = "2026-07-01"
 
 
-def _group_medians(train: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    return (train.where(F.col(key).isNotNull() & value.isNotNull())
+def _group_medians(train: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Median close/list ratio and price per square foot of each group, each
+    kept only where the group has enough training sales for it."""
+    ratio = safe_ratio("ClosePrice", "ListPrice")
+    ppsf = safe_ratio("ClosePrice", "LivingArea")
+    enough = F.lit(MIN_GROUP_SALES)
+    return (train.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.median(value).alias(name), F.count(value).alias(f"{name}_n"))
-            .where(F.col(f"{name}_n") >= MIN_GROUP_SALES)
-            .select(key, name))
+            .agg(F.when(F.count(ratio) >= enough, F.median(ratio)).alias(f"ratio_{prefix}"),
+                 F.when(F.count(ppsf) >= enough, F.median(ppsf)).alias(f"ppsf_{prefix}")))
 
 
 def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
@@ -43,21 +47,15 @@ def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
     overall = train.agg(F.median(ratio).alias("ratio_all"), F.median(ppsf).alias("ppsf_all"),
                         F.median("ClosePrice").alias("price_all"))
     return {
-        "ratio_city": _group_medians(train, "City", ratio, "ratio_city"),
-        "ratio_county": _group_medians(train, "CountyOrParish", ratio, "ratio_county"),
-        "ppsf_city": _group_medians(train, "City", ppsf, "ppsf_city"),
-        "ppsf_county": _group_medians(train, "CountyOrParish", ppsf, "ppsf_county"),
+        "city": _group_medians(train, "City", "city"),
+        "county": _group_medians(train, "CountyOrParish", "county"),
         "overall": overall,
     }
 
 
 def predict_prices(model: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
     """Add ``predicted_close_price`` (always > 0 for a valid sale)."""
-    out = (sales
-           .join(model["ratio_city"], "City", "left")
-           .join(model["ratio_county"], "CountyOrParish", "left")
-           .join(model["ppsf_city"], "City", "left")
-           .join(model["ppsf_county"], "CountyOrParish", "left"))
+    out = sales.join(model["city"], "City", "left").join(model["county"], "CountyOrParish", "left")
     overall = model["overall"].select(F.struct("*").alias("o")).scalar()
     ratio = F.coalesce("ratio_city", "ratio_county", overall["ratio_all"])
     ppsf = F.coalesce("ppsf_city", "ppsf_county", overall["ppsf_all"])

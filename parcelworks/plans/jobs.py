@@ -542,7 +542,12 @@ def sale_price_estimate(spark: SparkSession, data_dir: str,
     after ``split_date``), from group medians learned on earlier sales."""
     from parcelworks.operators import pricing
 
-    lines = enrich.sold_iqr_lines(_t(spark, data_dir))
+    lines = enrich.sold_iqr_lines(_t(spark, data_dir)).select(
+        "source_file", "line_no", "CloseDate", "ClosePrice", "ListPrice", "LivingArea", "City", "CountyOrParish")
+    # The model makes several passes over the sales; a reliable checkpoint in
+    # the shared folder computes the outlier-free lines (district join and
+    # fences included) once and cuts the lineage.
+    lines = lines.checkpoint(eager=True)
     train, test = pricing.split_by_close_date(lines, split_date)
     model = pricing.fit_price_model(train)
     return pricing.predict_prices(model, test).select("source_file", "line_no", "predicted_close_price")

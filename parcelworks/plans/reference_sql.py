@@ -443,3 +443,223 @@ SELECT feature_id, DistrictName, DistrictType, CountyName, CAST(len(coordinates)
        CAST(list_sum([len(r) FOR r IN coordinates]) AS INTEGER) AS ring_count,
        CAST(list_sum([list_sum([len(v) FOR v IN r]) FOR r IN coordinates]) AS INTEGER) AS vertex_count
 FROM district_boundaries"""
+
+
+# Columns of the stored extract tables, in stored order.
+_SOLD_COLUMNS = [
+    "source_file", "line_no", "ListingKey", "PropertyType", "PropertySubType", "CloseDate",
+    "ListingContractDate", "PurchaseContractDate", "ContractStatusChangeDate", "ModificationTimestamp",
+    "ClosePrice", "ListPrice", "OriginalListPrice", "LivingArea", "LotSizeAcres", "YearBuilt", "DaysOnMarket",
+    "BedroomsTotal", "BathroomsTotalInteger", "Latitude", "Longitude", "CountyOrParish", "City", "PostalCode",
+    "MLSAreaMajor", "ListAgentFullName", "ListAgentEmail", "ListOfficeName", "BuyerOfficeName",
+    "ShowingInstructions", "PublicRemarks"]
+_LISTING_COLUMNS = [
+    "source_file", "ListingKey", "PropertyType", "PropertySubType", "StandardStatus", "ListingContractDate",
+    "ModificationTimestamp", "ListPrice", "OriginalListPrice", "LivingArea", "DaysOnMarket", "BedroomsTotal",
+    "BathroomsTotalInteger", "Latitude", "Longitude", "City", "CountyOrParish", "PostalCode",
+    "ListAgentFullName", "ListOfficeName", "PublicRemarks"]
+
+
+def _missing(table: str, source: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+             f"CAST(count(*) - count(\"{c}\") AS BIGINT) AS missing_count, "
+             f"CAST(count(*) AS DOUBLE) AS n FROM {source}" for c in columns]
+    return " UNION ALL ".join(parts)
+
+
+MISSING_VALUE_REPORT = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS},
+m AS ({_missing("sold", "sel_sales", _SOLD_COLUMNS)} UNION ALL {_missing("listings", "sel_listings", _LISTING_COLUMNS)})
+SELECT table_name, column_name, missing_count, {_rnd("missing_count / n * 100", 2)} AS missing_percent FROM m"""
+
+PROFILE_EXTRACTS = MISSING_VALUE_REPORT
+
+HIGH_MISSING_COLUMNS = f"SELECT * FROM ({MISSING_VALUE_REPORT}) WHERE missing_percent > 90"
+
+DROP_SPARSE_COLUMNS = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS}, {_RATES}, {_CLEAN_SALES}, {_CLEAN_LISTINGS},
+m AS ({_missing("sold", "sales_rated", _SOLD_COLUMNS + ["year_month", "rate_30yr_fixed"])} UNION ALL
+      {_missing("listings", "listings_rated", _LISTING_COLUMNS + ["year_month", "rate_30yr_fixed"])})
+SELECT table_name, column_name, missing_count / n * 100 AS missing_percent FROM m
+WHERE missing_count / n * 100 > 90"""
+
+
+def _numeric(table: str, source: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, "
+        f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS median, "
+        f"avg(CAST({c} AS DECIMAL(18,2))) AS mean, quantile_cont({c}, 0.75) AS p75, "
+        f"CAST(max({c}) AS DOUBLE) AS max FROM {source}" for c in columns)
+
+
+NUMERIC_SUMMARY = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS}
+{_numeric("sold", "sel_sales", ["ClosePrice", "ListPrice", "OriginalListPrice", "LivingArea", "DaysOnMarket"])}
+UNION ALL {_numeric("listings", "sel_listings", ["ListPrice", "OriginalListPrice", "LivingArea", "DaysOnMarket"])}"""
+
+_FLAG_ROWS = f"""
+flag_rows AS (
+  SELECT coalesce(ListingContractDate > CloseDate, false) AS listing_after_close_flag,
+         coalesce(PurchaseContractDate > CloseDate, false) AS purchase_after_close_flag,
+         coalesce(ListingContractDate > CloseDate, false) OR coalesce(PurchaseContractDate > CloseDate, false)
+           AS negative_timeline_flag,
+         {_GEO},
+         coalesce(BedroomsTotal < 0, false) AS negative_bedrooms_flag,
+         coalesce(BathroomsTotalInteger < 0, false) AS negative_bathrooms_flag
+  FROM enriched_sold)"""
+
+_FLAG_NAMES = ["listing_after_close_flag", "purchase_after_close_flag", "negative_timeline_flag",
+               "missing_coords_flag", "zero_coords_flag", "positive_longitude_flag", "out_of_state_flag",
+               "negative_bedrooms_flag", "negative_bathrooms_flag"]
+_ANY_FLAG = " OR ".join(_FLAG_NAMES)
+
+FLAG_SUMMARY = f"""WITH {_SOLD_CHAIN}, {_FLAG_ROWS},
+counts AS (
+  {" UNION ALL ".join(f"SELECT '{f}' AS flag, count(*) FILTER (WHERE {f}) AS c, count(*) AS n FROM flag_rows"
+                      for f in _FLAG_NAMES)}
+  UNION ALL SELECT 'any_flag', count(*) FILTER (WHERE {_ANY_FLAG}), count(*) FROM flag_rows
+  UNION ALL SELECT 'clean', count(*) FILTER (WHERE NOT ({_ANY_FLAG})), count(*) FROM flag_rows)
+SELECT flag, CAST(c AS BIGINT) AS flagged_count, {_rnd("c / n * 100", 2)} AS flagged_percent FROM counts"""
+
+
+def _feature(source: str, c: str, scale: int) -> str:
+    return (f"SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS non_null_count, "
+            f"CAST(median({c}) AS DOUBLE) AS median, avg(CAST({c} AS DECIMAL(18,{scale}))) AS mean, "
+            f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM {source}")
+
+
+FEATURE_SUMMARY = f"""WITH {_SOLD_CHAIN},
+line_features AS (
+  SELECT *, {_rnd("OriginalListPrice - ListPrice", 2)} AS price_reduction FROM clean_sales),
+line_features2 AS (
+  SELECT *, {_rnd("price_reduction / nullif(OriginalListPrice, 0) * 100", 2)} AS price_reduction_pct
+  FROM line_features)
+{_feature("line_features2", "price_per_sqft", 2)}
+UNION ALL {_feature("line_features2", "list_to_close_ratio", 4)}
+UNION ALL {_feature("line_features2", "price_reduction", 2)}
+UNION ALL {_feature("line_features2", "price_reduction_pct", 2)}
+UNION ALL {_feature("enriched_sold", "close_to_original_list_ratio", 4)}
+UNION ALL {_feature("enriched_sold", "listing_to_contract_days", 2)}
+UNION ALL {_feature("enriched_sold", "contract_to_close_days", 2)}"""
+
+
+def _coverage(table: str, enrichment: str, source: str, matched: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{enrichment}' AS enrichment, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) FILTER (WHERE {matched}) AS BIGINT) AS matched, "
+            f"CAST(count(*) FILTER (WHERE NOT ({matched})) AS BIGINT) AS unmatched FROM {source}")
+
+
+JOIN_COVERAGE = f"""WITH {_BOTH_CHAIN}
+{_coverage("sold", "rate", "sales_rated", "rate_30yr_fixed IS NOT NULL")}
+UNION ALL {_coverage("listings", "rate", "listings_rated", "rate_30yr_fixed IS NOT NULL")}
+UNION ALL {_coverage("sold", "coordinates", "clean_sales", "Latitude IS NOT NULL AND Longitude IS NOT NULL")}
+UNION ALL {_coverage("listings", "coordinates", "clean_listings", "Latitude IS NOT NULL AND Longitude IS NOT NULL")}
+UNION ALL {_coverage("sold", "district", "enriched_sold", "DistrictName IS NOT NULL")}
+UNION ALL {_coverage("listings", "district", "enriched_listings", "DistrictName IS NOT NULL")}"""
+
+_OUTLIER_FIELDS = ["ClosePrice", "LivingArea", "DaysOnMarket", "price_per_sqft", "list_to_close_ratio"]
+_ANY_OUTLIER = " OR ".join(f"{f}_outlier_flag" for f in _OUTLIER_FIELDS)
+
+IQR_OUTLIER_FLAGS = f"""WITH {_SOLD_CHAIN}, {_FENCES}
+SELECT source_file, line_no, DistrictName, {", ".join(f"{f}_outlier_flag" for f in _OUTLIER_FIELDS)},
+       {_ANY_OUTLIER} AS any_outlier_flag FROM flagged"""
+
+OUTLIER_DETECTION = f"""WITH {_SOLD_CHAIN}, {_FENCES}
+SELECT source_file, line_no, DistrictName, {_ANY_OUTLIER} AS any_outlier_flag FROM flagged"""
+
+OUTLIER_IMPACT = f"""WITH {_SOLD_CHAIN}, {_FENCES}
+{" UNION ALL ".join(
+    f"SELECT '{f}' AS field, CAST(count(*) AS BIGINT) AS rows_before, "
+    f"CAST(count(*) FILTER (WHERE NOT ({_ANY_OUTLIER})) AS BIGINT) AS rows_after, "
+    f"CAST(median({f}) AS DOUBLE) AS median_before, "
+    f"CAST(median({f}) FILTER (WHERE NOT ({_ANY_OUTLIER})) AS DOUBLE) AS median_after, "
+    f"CAST(median({f}) FILTER (WHERE NOT ({_ANY_OUTLIER})) AS DOUBLE) - CAST(median({f}) AS DOUBLE) AS change "
+    f"FROM flagged" for f in _OUTLIER_FIELDS)}"""
+
+SOLD_FEATURES = f"""WITH {_SELECTED_SALES}, {_RATES}, {_CLEAN_SALES},
+f AS (SELECT *, {_rnd("OriginalListPrice - ListPrice", 2)} AS price_reduction FROM clean_sales)
+SELECT source_file, line_no, CAST(year(CloseDate) AS INTEGER) AS close_year,
+       CAST(month(CloseDate) AS INTEGER) AS close_month, CAST(quarter(CloseDate) AS INTEGER) AS close_quarter,
+       CAST(year(ListingContractDate) AS INTEGER) AS list_year,
+       CAST(month(ListingContractDate) AS INTEGER) AS list_month, price_reduction,
+       {_rnd("price_reduction / nullif(OriginalListPrice, 0) * 100", 2)} AS price_reduction_pct,
+       CAST(listing_to_contract_days AS INTEGER) AS listing_to_contract_days,
+       CAST(contract_to_close_days AS INTEGER) AS contract_to_close_days, dom_bucket
+FROM f"""
+
+CLEAN_AND_ENGINEER = f"""SELECT source_file, line_no, close_year, close_month, close_quarter, price_reduction,
+       price_reduction_pct, dom_bucket FROM ({SOLD_FEATURES})"""
+
+COMBINE_MONTHLY_EXTRACTS = f"""WITH {_SELECTED_SALES}
+SELECT source_file, line_no, ListingKey, PropertyType FROM sel_sales
+WHERE source_file IN (SELECT file_name FROM extract_files
+                      WHERE starts_with(file_name, 'SoldExtract') AND ends_with(file_name, '.csv'))"""
+
+COMBINE_ALL_EXTRACTS = """
+SELECT source_file, line_no, ListingKey, PropertyType FROM sold_records
+WHERE PropertyType = 'Residential'
+  AND source_file IN (SELECT file_name FROM extract_files
+                      WHERE starts_with(file_name, 'SoldExtract') AND ends_with(file_name, '.csv'))"""
+
+ENRICH_WITH_RATES = ATTACH_RATES
+
+ATTACH_SCHOOL_DISTRICTS = ATTACH_DISTRICT
+
+_DETAIL = ("year_month, CloseDate, ClosePrice, ListPrice, OriginalListPrice, LivingArea, DaysOnMarket, "
+           "price_per_sqft, close_to_original_list_ratio, {people}, City, CountyOrParish, PostalCode, "
+           "PropertySubType, BedroomsTotal, BathroomsTotalInteger, DistrictName")
+
+AGENT_DETAIL = f"""WITH {_SOLD_CHAIN}, {_FENCES}
+SELECT {_DETAIL.format(people="ListAgentFullName, ListAgentEmail, ListOfficeName")} FROM sold_iqr"""
+
+OFFICE_DETAIL = f"""WITH {_SOLD_CHAIN}, {_FENCES}
+SELECT {_DETAIL.format(people="ListOfficeName, ListAgentFullName")} FROM sold_iqr"""
+
+FEATURE_SAMPLE = f"""WITH {_SOLD_CHAIN}
+SELECT ListingContractDate, PurchaseContractDate, CloseDate,
+       CAST(listing_to_contract_days AS INTEGER) AS listing_to_contract_days,
+       CAST(contract_to_close_days AS INTEGER) AS contract_to_close_days,
+       coalesce(ListingContractDate > CloseDate, false) OR coalesce(PurchaseContractDate > CloseDate, false)
+         AS negative_timeline_flag
+FROM enriched_sold WHERE listing_to_contract_days IS NOT NULL
+ORDER BY (Latitude IS NULL OR Longitude IS NULL), source_file, line_no LIMIT 5"""
+
+EXPORT_FLAGGED_SOLD = f"""WITH {_SOLD_CHAIN}
+SELECT source_file, line_no, DistrictName, strftime(CloseDate, '%Y-%m-%d') AS CloseDate,
+       strftime(ListingContractDate, '%Y-%m-%d') AS ListingContractDate,
+       strftime(PurchaseContractDate, '%Y-%m-%d') AS PurchaseContractDate,
+       strftime(ContractStatusChangeDate, '%Y-%m-%d') AS ContractStatusChangeDate,
+       coalesce(ListingContractDate > CloseDate, false) OR coalesce(PurchaseContractDate > CloseDate, false)
+         AS negative_timeline_flag
+FROM enriched_sold"""
+
+BOUNDARIES_TO_WGS84 = """
+SELECT feature_id, 'EPSG:4326' AS crs, coordinates FROM district_boundaries WHERE crs = 'EPSG:4326'"""
+
+
+def _counts(tables: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+                              for n, sql in tables)
+
+
+FLAG_AND_SEGMENT = _counts([
+    ("segment_by_county", SEGMENT_BY_COUNTY), ("segment_by_subtype", SEGMENT_BY_SUBTYPE),
+    ("segment_by_list_office", SEGMENT_BY_LIST_OFFICE), ("segment_by_mls_area", SEGMENT_BY_MLS_AREA),
+    ("segment_by_buyer_office", SEGMENT_BY_BUYER_OFFICE)])
+
+MARKET_ANALYSIS = _counts([
+    ("monthly_price_vs_rate", MONTHLY_PRICE_VS_RATE), ("monthly_dom_trends", MONTHLY_DOM_TRENDS),
+    ("monthly_inventory_vs_sales", MONTHLY_INVENTORY_VS_SALES), ("monthly_absorption_rate", MONTHLY_ABSORPTION_RATE),
+    ("price_by_county", PRICE_BY_COUNTY), ("price_by_school_district", PRICE_BY_SCHOOL_DISTRICT),
+    ("dom_distribution_by_county", DOM_DISTRIBUTION_BY_COUNTY), ("price_per_sqft_monthly", PRICE_PER_SQFT_MONTHLY),
+    ("list_to_close_ratio_monthly", LIST_TO_CLOSE_RATIO_MONTHLY), ("top_cities_by_sales", TOP_CITIES_BY_SALES)])
+
+MARKET_TRENDS_COMBINED_COUNT_SOURCE = f"""WITH {_BOTH_CHAIN}, {_FENCES},
+t AS (SELECT year_month FROM sold_iqr GROUP BY 1), l AS (SELECT year_month FROM enriched_listings GROUP BY 1)
+SELECT coalesce(t.year_month, l.year_month) AS year_month FROM t FULL OUTER JOIN l ON t.year_month = l.year_month"""
+
+DASHBOARD_TABLES = _counts([
+    ("monthly_market_trends", MONTHLY_MARKET_TRENDS), ("monthly_new_listings", MONTHLY_NEW_LISTINGS),
+    ("market_trends_combined", MARKET_TRENDS_COMBINED_COUNT_SOURCE),
+    ("top_listing_agents", TOP_LISTING_AGENTS), ("top_listing_offices", TOP_LISTING_OFFICES),
+    ("zipcode_median_price", ZIPCODE_MEDIAN_PRICE), ("zipcode_homes_sold", ZIPCODE_HOMES_SOLD),
+    ("agent_detail", AGENT_DETAIL), ("office_detail", OFFICE_DETAIL)])
+
+REFRESH_ALL_REPORTS = f"{FLAG_AND_SEGMENT} UNION ALL {MARKET_ANALYSIS} UNION ALL {DASHBOARD_TABLES}"

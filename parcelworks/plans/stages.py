@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,10 @@ STAGES = ["combine_monthly_extracts", "profile_extracts", "enrich_with_rates", "
           "attach_school_districts", "flag_and_segment", "market_analysis", "outlier_detection",
           "dashboard_tables"]
 
+# Independent tables of a stage are written by concurrent Spark jobs; small
+# report tables leave most cores idle when written one after another.
+PARALLEL_WRITES = 4
+
 # Columns later stages need; a stage fails naming the first one that is missing.
 SOLD_REQUIRED = ["CloseDate", "ListingContractDate", "ClosePrice", "ListPrice", "OriginalListPrice",
                  "LivingArea", "DaysOnMarket", "Latitude", "Longitude", "CountyOrParish", "City",
@@ -155,6 +160,23 @@ class Pipeline:
         tables[name] = path
         formats[name] = fmt
 
+    def _put_all(self, attempt: str, tables: dict, formats: dict,
+                 items: list[tuple[str, DataFrame, str, bool]]) -> None:
+        """Write independent tables concurrently; each is one Spark job."""
+        def one(item):
+            name, df, fmt, single = item
+            path = f"{attempt}/{name}"
+            if fmt == "parquet":
+                write_parquet(df, path)
+            else:
+                write_csv(df, path, single)
+            return name, path, fmt
+
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            for name, path, fmt in pool.map(one, items):
+                tables[name] = path
+                formats[name] = fmt
+
     def table(self, stage: str, name: str) -> DataFrame:
         res = self.results[stage]
         path = res.tables[name]
@@ -190,9 +212,9 @@ class Pipeline:
                 lines = lines.where(~F.lower("source_file").contains(exclude.lower()))
             per_file = (lines.rollup("kind", "source_file").agg(F.count(F.lit(1)).alias("rows"))
                         .where(F.col("kind").isNotNull()))
-            self._put(a, tables, formats, "rows_per_file", per_file, "csv")
-            self._put(a, tables, formats, "combined_sold", sold)
-            self._put(a, tables, formats, "combined_listings", listings)
+            self._put_all(a, tables, formats, [("rows_per_file", per_file, "csv", True),
+                                               ("combined_sold", sold, "parquet", True),
+                                               ("combined_listings", listings, "parquet", True)])
         return self._run("combine_monthly_extracts", body)
 
     def profile_extracts(self) -> StageResult:
@@ -201,17 +223,17 @@ class Pipeline:
         def body(a, tables, formats):
             sold = self.table("combine_monthly_extracts", "combined_sold")
             listings = self.table("combine_monthly_extracts", "combined_listings")
+            items = []
             for name, df, cols in (("sold", sold, profile.SOLD_NUMERIC),
                                    ("listings", listings, profile.LISTING_NUMERIC)):
                 types = profile.distinct_values(df, "PropertyType", name).collect()
                 if len(types) > 1:
                     raise ValueError(f"{name}: more than one property type after selection: "
                                      f"{[r['PropertyType'] for r in types]}")
-                report = profile.missing_value_report(df, name)
-                self._put(a, tables, formats, f"missing_values_{name}", report, "csv")
-                self._put(a, tables, formats, f"numeric_summary_{name}",
-                          profile.numeric_summary(df, cols, name), "csv")
-                self._put(a, tables, formats, f"schema_{name}", profile.schema_profile(self.spark, df, name), "csv")
+                items += [(f"missing_values_{name}", profile.missing_value_report(df, name), "csv", True),
+                          (f"numeric_summary_{name}", profile.numeric_summary(df, cols, name), "csv", True),
+                          (f"schema_{name}", profile.schema_profile(self.spark, df, name), "csv", True)]
+            self._put_all(a, tables, formats, items)
             reports_ = (self.table_csv(tables, "missing_values_sold")
                         .unionByName(self.table_csv(tables, "missing_values_listings")))
             self._put(a, tables, formats, "high_missing_columns", profile.high_missing_columns(reports_), "csv")
@@ -231,8 +253,8 @@ class Pipeline:
             sold = rates.attach_rates(self.table("combine_monthly_extracts", "combined_sold"), m, "CloseDate")
             listings = rates.attach_rates(self.table("combine_monthly_extracts", "combined_listings"), m,
                                           "ListingContractDate")
-            self._put(a, tables, formats, "sold_with_rates", sold)
-            self._put(a, tables, formats, "listings_with_rates", listings)
+            self._put_all(a, tables, formats, [("sold_with_rates", sold, "parquet", True),
+                                               ("listings_with_rates", listings, "parquet", True)])
             cover = (profile.join_coverage(self.spark.read.parquet(tables["sold_with_rates"]), "sold", "rate",
                                            F.col("rate_30yr_fixed").isNotNull())
                      .unionByName(profile.join_coverage(self.spark.read.parquet(tables["listings_with_rates"]),
@@ -255,8 +277,9 @@ class Pipeline:
             funnel = (clean.filter_funnel(sold, clean.sold_rules(), "sold")
                       .unionByName(clean.filter_funnel(listings, clean.listing_rules(), "listings")))
             self._put(a, tables, formats, "filter_funnel", funnel, "csv")
-            self._put(a, tables, formats, "clean_sold", features.sold_features(clean.valid_sold(sold)))
-            self._put(a, tables, formats, "clean_listings", features.listing_features(clean.valid_listings(listings)))
+            self._put_all(a, tables, formats, [
+                ("clean_sold", features.sold_features(clean.valid_sold(sold)), "parquet", True),
+                ("clean_listings", features.listing_features(clean.valid_listings(listings)), "parquet", True)])
             cs = self.spark.read.parquet(tables["clean_sold"])
             summary = profile.feature_summary(cs, ["price_per_sqft", "list_to_close_ratio", "price_reduction",
                                                    "price_reduction_pct"])
@@ -273,8 +296,8 @@ class Pipeline:
             layer = self.spark.read.parquet(tables["unified_districts"])
             sold = spatial.attach_district(self.table("clean_and_engineer", "clean_sold"), layer)
             listings = spatial.attach_district(self.table("clean_and_engineer", "clean_listings"), layer)
-            self._put(a, tables, formats, "sold_with_districts", sold)
-            self._put(a, tables, formats, "listings_with_districts", listings)
+            self._put_all(a, tables, formats, [("sold_with_districts", sold, "parquet", True),
+                                               ("listings_with_districts", listings, "parquet", True)])
             s = self.spark.read.parquet(tables["sold_with_districts"])
             li = self.spark.read.parquet(tables["listings_with_districts"])
             matched = F.col("DistrictName").isNotNull()
@@ -302,15 +325,13 @@ class Pipeline:
             sold = quality.all_quality_flags(self.table("attach_school_districts", "sold_with_districts"))
             listings = (self.table("attach_school_districts", "listings_with_districts")
                         .transform(quality.geo_flags).transform(quality.negative_room_flags))
-            self._put(a, tables, formats, "enriched_sold", sold)
-            self._put(a, tables, formats, "enriched_listings", listings)
+            self._put_all(a, tables, formats, [("enriched_sold", sold, "parquet", True),
+                                               ("enriched_listings", listings, "parquet", True)])
             s = self.spark.read.parquet(tables["enriched_sold"])
-            for name, fn in self.SEGMENT_TABLES.items():
-                key = self.SEGMENT_KEYS.get(name)
-                if key is not None and key not in s.columns:
-                    continue
-                self._put(a, tables, formats, name, fn(s), "csv")
-            self._put(a, tables, formats, "flag_summary", quality.flag_summary(s), "csv")
+            items = [(name, fn(s), "csv", True) for name, fn in self.SEGMENT_TABLES.items()
+                     if self.SEGMENT_KEYS.get(name) is None or self.SEGMENT_KEYS[name] in s.columns]
+            items.append(("flag_summary", quality.flag_summary(s), "csv", True))
+            self._put_all(a, tables, formats, items)
         return self._run("flag_and_segment", body)
 
     MARKET_TABLES = ["monthly_price_vs_rate", "monthly_dom_trends", "monthly_inventory_vs_sales",
@@ -324,11 +345,13 @@ class Pipeline:
         def body(a, tables, formats):
             s = self.table("flag_and_segment", "enriched_sold")
             li = self.table("flag_and_segment", "enriched_listings")
+            items = []
             for name in self.MARKET_TABLES:
                 fn = getattr(reports, name)
                 df = fn(li, s) if name in ("monthly_inventory_vs_sales", "monthly_absorption_rate") else fn(s)
-                self._put(a, tables, formats, name, df, "csv")
-            self._put(a, tables, formats, "market_summary", reports.market_summary(s), "csv")
+                items.append((name, df, "csv", True))
+            items.append(("market_summary", reports.market_summary(s), "csv", True))
+            self._put_all(a, tables, formats, items)
         return self._run("market_analysis", body)
 
     def outlier_detection(self) -> StageResult:
@@ -346,8 +369,8 @@ class Pipeline:
             self._put(a, tables, formats, "sold_iqr", outliers.remove_outliers(fl))
             counts = quality.flag_summary(fl, [f"{x}_outlier_flag" for x in outliers.OUTLIER_FIELDS]
                                           + ["any_outlier_flag"])
-            self._put(a, tables, formats, "outlier_counts", counts, "csv")
-            self._put(a, tables, formats, "outlier_impact", outliers.outlier_impact(fl), "csv")
+            self._put_all(a, tables, formats, [("outlier_counts", counts, "csv", True),
+                                               ("outlier_impact", outliers.outlier_impact(fl), "csv", True)])
         return self._run("outlier_detection", body)
 
     DASHBOARD_TABLES = ["monthly_market_trends", "monthly_new_listings", "market_trends_combined",
@@ -373,9 +396,9 @@ class Pipeline:
                 "agent_detail": reports.agent_detail(s),
                 "office_detail": reports.office_detail(s),
             }
-            for name in self.DASHBOARD_TABLES:
-                detail = name in ("agent_detail", "office_detail")
-                self._put(a, tables, formats, name, built[name], "csv", single_file=not detail)
+            self._put_all(a, tables, formats, [
+                (name, built[name], "csv", name not in ("agent_detail", "office_detail"))
+                for name in self.DASHBOARD_TABLES])
         return self._run("dashboard_tables", body)
 
     def run_all(self) -> None:
@@ -385,8 +408,10 @@ class Pipeline:
     def report_counts(self, stage: str, names: list[str]) -> DataFrame:
         """One row per written report table of a stage with its row count."""
         res = self.results[stage]
-        rows = [(n, self.count(stage, n)) for n in names if n in res.tables]
-        return self.spark.createDataFrame(rows, "table_name string, rows bigint")
+        present = [n for n in names if n in res.tables]
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            counts = list(pool.map(lambda n: self.count(stage, n), present))
+        return self.spark.createDataFrame(list(zip(present, counts)), "table_name string, rows bigint")
 
 
 def export_flagged_sold(spark: SparkSession, enriched_flagged: DataFrame, path: str) -> DataFrame:

@@ -22,6 +22,12 @@ CASES = [
     "file_manifest", "rows_per_file", "read_rate_series", "latest_rate_months", "rate_series_summary",
     "timeline_flags", "geo_flags", "negative_room_flags", "listing_quality_flags", "filter_funnel",
     "dom_bucket_distribution", "distinct_property_types", "unified_districts", "read_boundaries",
+    "missing_value_report", "profile_extracts", "high_missing_columns", "drop_sparse_columns", "numeric_summary",
+    "flag_summary", "feature_summary", "join_coverage", "iqr_outlier_flags", "outlier_detection",
+    "outlier_impact", "sold_features", "clean_and_engineer", "combine_monthly_extracts", "combine_all_extracts",
+    "enrich_with_rates", "attach_school_districts", "agent_detail", "office_detail", "feature_sample",
+    "export_flagged_sold", "boundaries_to_wgs84", "flag_and_segment", "market_analysis", "dashboard_tables",
+    "refresh_all_reports",
 ]
 
 
