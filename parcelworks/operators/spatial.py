@@ -19,7 +19,7 @@ Spark has no spatial predicate, so the join is built from DataFrame pieces:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Latitude band height in degrees. Smaller bands mean fewer candidate edges per
@@ -82,37 +82,24 @@ def index_size_bound(districts: DataFrame, band_height: float = DEFAULT_BAND_HEI
     return int((row["n"] or 0) + (row["dy"] or 0.0) / h) + 1
 
 
-def _span_edges(px: Column, py: Column, edges: Column) -> Column:
-    """Edges of the band whose y-range covers the point's latitude."""
-    return F.filter(edges, lambda e: ((e["y1"] <= py) & (py <= e["y2"]))
-                    | ((e["y2"] <= py) & (py <= e["y1"])))
+# The per-point tests, as SQL expressions over the band's edge array; ``px``
+# and ``py`` stand for the point's longitude and latitude columns. Written as
+# SQL text so that building the plan is one parse per expression.
 
+# Edges whose y-range covers the point's latitude.
+SPAN_EDGES = "filter(edges, e -> (e.y1 <= {py} AND {py} <= e.y2) OR (e.y2 <= {py} AND {py} <= e.y1))"
 
-def _on_edge_keys(px: Column, py: Column, spans: Column) -> Column:
-    """Parts having an edge (or vertex) the point lies on exactly."""
-    return F.transform(
-        F.filter(spans, lambda e: ((e["x2"] - e["x1"]) * (py - e["y1"])
-                                   == (e["y2"] - e["y1"]) * (px - e["x1"]))
-                 & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))),
-        lambda e: e["key"])
+# Parts having an edge (or vertex) the point lies on exactly.
+ON_EDGE_KEYS = ("transform(filter(_spans, e -> (e.x2 - e.x1) * ({py} - e.y1) = (e.y2 - e.y1) * ({px} - e.x1)"
+                " AND {px} >= least(e.x1, e.x2) AND {px} <= greatest(e.x1, e.x2)), e -> e.key)")
 
+# One entry per edge a ray from the point towards +x crosses (half-open in y).
+CROSSING_KEYS = ("transform(filter(_spans, e -> ((e.y1 > {py}) != (e.y2 > {py}))"
+                 " AND {px} < e.x1 + ({py} - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)), e -> e.key)")
 
-def _crossing_keys(px: Column, py: Column, spans: Column) -> Column:
-    """One entry per edge the ray from the point towards +x crosses (half-open in y)."""
-    return F.transform(
-        F.filter(spans, lambda e: ((e["y1"] > py) != (e["y2"] > py))
-                 & (px < e["x1"] + (py - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"]))),
-        lambda e: e["key"])
-
-
-def _inside_ids(crossings: Column, on_edge: Column) -> Column:
-    """Ids of the districts with a part crossed an odd number of times and not
-    touched by the point."""
-    inside = F.filter(
-        F.array_distinct(crossings),
-        lambda k: (F.size(F.filter(crossings, lambda c: c == k)) % 2 == 1)
-        & ~F.array_contains(on_edge, k))
-    return F.array_distinct(F.transform(inside, lambda k: k["fid"]))
+# Districts with a part crossed an odd number of times and not touched.
+INSIDE_IDS = ("array_distinct(transform(filter(array_distinct(_cross),"
+              " k -> size(filter(_cross, c -> c = k)) % 2 = 1 AND NOT array_contains(_on, k)), k -> k.fid))")
 
 
 def attach_district(facts: DataFrame, districts: DataFrame,
@@ -133,17 +120,17 @@ def attach_district(facts: DataFrame, districts: DataFrame,
     index = band_index(districts, band_height)
     if index_size_bound(districts, band_height) <= max_broadcast_edges:
         index = F.broadcast(index)
-    h = F.lit(float(band_height))
-    keyed = facts.withColumn("_band", F.floor(F.col(lat_col) / h))
-    joined = keyed.join(index, F.col("_band") == F.col("band"), "left")
-    px, py = F.col(lon_col), F.col(lat_col)
-    keep = [F.col(f"`{c}`") for c in facts.columns if c != name_col]
+    h = float(band_height)
+    lat, lon = f"`{lat_col}`", f"`{lon_col}`"
+    keyed = facts.withColumn("_band", F.expr(f"floor({lat} / {h!r})"))
+    joined = keyed.join(index, F.col("_band") == F.col("band"), "left").drop("_band", "band")
     # Each array is computed once in its own projection; Spark does not merge
     # projections that would repeat a non-trivial expression.
-    spans = joined.select(*keep, _span_edges(px, py, F.col("edges")).alias("_spans"))
-    tested = spans.select(*keep, _crossing_keys(px, py, F.col("_spans")).alias("_cross"),
-                          _on_edge_keys(px, py, F.col("_spans")).alias("_on"))
-    ids = tested.select(*keep, F.explode_outer(_inside_ids(F.col("_cross"), F.col("_on"))).alias("_fid"))
+    spans = joined.withColumn("_spans", F.expr(SPAN_EDGES.format(px=lon, py=lat))).drop("edges")
+    tested = spans.withColumns({"_cross": F.expr(CROSSING_KEYS.format(px=lon, py=lat)),
+                                "_on": F.expr(ON_EDGE_KEYS.format(px=lon, py=lat))}).drop("_spans")
+    ids = tested.withColumn("_fid", F.explode_outer(F.expr(INSIDE_IDS))).drop("_cross", "_on")
     # One row per district of the layer: bounded by the layer, not the facts.
     names = F.broadcast(districts.select(F.col("feature_id").alias("_fid"), F.col("DistrictName").alias(name_col)))
-    return ids.join(names, "_fid", "left").select(*keep, F.col(name_col))
+    out = ids.drop(name_col) if name_col in facts.columns else ids
+    return out.join(names, "_fid", "left").drop("_fid")

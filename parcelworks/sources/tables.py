@@ -63,9 +63,17 @@ def _bytes(text: str) -> int:
     return int(t or 0)
 
 
+# Fact tables whose rows carry the per-row work; the others are small lookups.
+FACT_TABLES = frozenset({"sold_records", "listing_records"})
+
+
 @dataclass
 class Tables:
-    """Lazy handles on the input tables of one data folder."""
+    """Lazy handles on the input tables of one data folder.
+
+    Fact tables that are stored small are spread over the cores (see
+    ``spread_small_input``); lookup tables are read as they are.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -75,7 +83,7 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = read_table(self.spark, self.data_dir, name, spread=name in FACT_TABLES)
         return self._cache[name]
 
 
