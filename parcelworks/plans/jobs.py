@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.expr import DOM_BUCKETS
+from parcelworks.functions.expr import DOM_BUCKETS, rnd
 from parcelworks.operators import clean, features, outliers, profile, quality, reports, spatial
 from parcelworks.plans import enrich
 from parcelworks.sources import boundaries, rates
@@ -605,3 +605,41 @@ def area_report(spark: SparkSession, data_dir: str, city: str = AREA_CITY,
         long(offices, "top_offices", F.col("ListOfficeName"),
              ["units_sold", "total_sales_volume", "unique_agents"]),
     ])
+
+
+# ------------------------------------------------------- listing activity
+
+def latest_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent extract line of each listing, and how many lines it has.
+
+    A listing is re-extracted month after month with a new status, price and
+    days on market; its state is the line with the latest
+    ``ModificationTimestamp``. Ties go to the later file name, then to the
+    larger status, price, original price, days on market and listing date
+    (NULL lowest), so the choice never depends on row order. One partial and
+    final aggregate per key: a listing with very many lines is combined
+    map-side, never collected into one task.
+    """
+    lines = enrich.selected_listings(_t(spark, data_dir)).where(F.col("ListingKey").isNotNull())
+    low = {"StandardStatus": F.lit(""), "ListPrice": F.lit(-1.0e308), "OriginalListPrice": F.lit(-1.0e308),
+           "DaysOnMarket": F.lit(-1.0e308), "ListingContractDate": F.lit("0001-01-01").cast("date")}
+    order = F.struct("ModificationTimestamp", "source_file",
+                     *[F.coalesce(F.col(c), v).alias(c) for c, v in low.items()])
+    state = F.struct("source_file", "ModificationTimestamp", "StandardStatus", "ListingContractDate",
+                     "ListPrice", "OriginalListPrice", "DaysOnMarket")
+    return (lines.groupBy("ListingKey")
+            .agg(F.max_by(state, order).alias("s"), F.count(F.lit(1)).alias("extract_lines"))
+            .select("ListingKey", "s.*", "extract_lines"))
+
+
+def price_cut_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing month: clean listing lines, how many were cut below their
+    original price, the share in percent and the median cut of those."""
+    df = enrich.featured_listings(_t(spark, data_dir))
+    cut = F.col("price_reduction") > 0
+    return reports.grouped_report(df, ["year_month"], [
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(cut).alias("reduced"),
+        rnd(F.try_divide(F.count_if(cut), F.count(F.lit(1))) * 100.0, 2).alias("reduced_percent"),
+        rnd(F.median(F.when(cut, F.col("price_reduction_pct"))), 2).alias("median_reduction_pct"),
+    ], [F.col("year_month")])

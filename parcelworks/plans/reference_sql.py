@@ -663,3 +663,27 @@ DASHBOARD_TABLES = _counts([
     ("agent_detail", AGENT_DETAIL), ("office_detail", OFFICE_DETAIL)])
 
 REFRESH_ALL_REPORTS = f"{FLAG_AND_SEGMENT} UNION ALL {MARKET_ANALYSIS} UNION ALL {DASHBOARD_TABLES}"
+
+LATEST_LISTING_STATE = f"""WITH {_SELECTED_LISTINGS},
+latest AS (
+  SELECT ListingKey,
+         arg_max({{'source_file': source_file, 'ts': ModificationTimestamp, 'status': StandardStatus,
+                  'listed': ListingContractDate, 'price': ListPrice, 'original': OriginalListPrice,
+                  'dom': DaysOnMarket}},
+                 (ModificationTimestamp, source_file, coalesce(StandardStatus, ''), coalesce(ListPrice, -1e308),
+                  coalesce(OriginalListPrice, -1e308), coalesce(DaysOnMarket, -1e308),
+                  coalesce(ListingContractDate, DATE '0001-01-01'))) AS s,
+         CAST(count(*) AS BIGINT) AS extract_lines
+  FROM sel_listings WHERE ListingKey IS NOT NULL GROUP BY ListingKey)
+SELECT ListingKey, s.source_file, s.ts AS ModificationTimestamp, s.status AS StandardStatus,
+       s.listed AS ListingContractDate, s.price AS ListPrice, s.original AS OriginalListPrice,
+       s.dom AS DaysOnMarket, extract_lines FROM latest"""
+
+PRICE_CUT_TRENDS = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS}, {_RATES}, {_CLEAN_SALES}, {_CLEAN_LISTINGS},
+c AS (SELECT year_month, price_reduction,
+             {_rnd("price_reduction / nullif(OriginalListPrice, 0) * 100", 2)} AS pct FROM clean_listings)
+SELECT year_month, CAST(count(*) AS BIGINT) AS listings,
+       CAST(count(*) FILTER (WHERE price_reduction > 0) AS BIGINT) AS reduced,
+       {_rnd("count(*) FILTER (WHERE price_reduction > 0) / count(*) * 100", 2)} AS reduced_percent,
+       {_rnd("median(pct) FILTER (WHERE price_reduction > 0)", 2)} AS median_reduction_pct
+FROM c GROUP BY year_month ORDER BY year_month"""

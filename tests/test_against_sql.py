@@ -27,7 +27,7 @@ CASES = [
     "outlier_impact", "sold_features", "clean_and_engineer", "combine_monthly_extracts", "combine_all_extracts",
     "enrich_with_rates", "attach_school_districts", "agent_detail", "office_detail", "feature_sample",
     "export_flagged_sold", "boundaries_to_wgs84", "flag_and_segment", "market_analysis", "dashboard_tables",
-    "refresh_all_reports",
+    "refresh_all_reports", "latest_listing_state", "price_cut_trends",
 ]
 
 
