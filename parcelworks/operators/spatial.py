@@ -62,6 +62,32 @@ def band_index(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -
                 "x1", "y1", "x2", "y2")).alias("edges")))
 
 
+# Per ring of every part: vertex count and the sum of |dy| over its edges.
+RING_SIZES = ("transform(coordinates, part -> transform(part, ring -> named_struct("
+              "'n', size(ring), 'dy', aggregate(sequence(1, greatest(size(ring) - 1, 1)), 0D,"
+              " (acc, i) -> acc + abs(coalesce(ring[i][1] - ring[i - 1][1], 0D))))))")
+
+# Bounds already computed in this process, keyed by the layer's plan and the
+# size and modification time of its input files (so a changed layer is
+# measured again).
+_BOUNDS: dict[tuple, int] = {}
+
+
+def _layer_key(districts: DataFrame, band_height: float) -> tuple | None:
+    files = districts.inputFiles()
+    if not files:
+        return None
+    spark = districts.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return districts.semanticHash(), float(band_height), tuple(stats)
+
+
 def index_size_bound(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> int:
     """Upper bound of the band index's edge entries, from ring sizes and heights.
 
@@ -70,16 +96,16 @@ def index_size_bound(districts: DataFrame, band_height: float = DEFAULT_BAND_HEI
     without building the index.
     """
     h = float(band_height)
-    per_ring = F.transform(
-        "coordinates",
-        lambda part: F.transform(part, lambda ring: F.struct(
-            F.size(ring).alias("n"),
-            F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(ring) - 1, F.lit(1))), F.lit(0.0),
-                        lambda acc, i: acc + F.abs(F.coalesce(ring[i][1] - ring[i - 1][1], F.lit(0.0))))
-            .alias("dy"))))
+    key = _layer_key(districts, h)
+    if key is not None and key in _BOUNDS:
+        return _BOUNDS[key]
+    per_ring = F.expr(RING_SIZES)
     rings = districts.select(F.explode(F.flatten(per_ring)).alias("r"))
     row = rings.agg(F.sum(F.col("r.n") * 2 + 2).alias("n"), F.sum("r.dy").alias("dy")).collect()[0]
-    return int((row["n"] or 0) + (row["dy"] or 0.0) / h) + 1
+    bound = int((row["n"] or 0) + (row["dy"] or 0.0) / h) + 1
+    if key is not None:
+        _BOUNDS[key] = bound
+    return bound
 
 
 # The per-point tests, as SQL expressions over the band's edge array; ``px``

@@ -100,12 +100,15 @@ def select_lines(records: DataFrame, exclude: str | None = FILLED_MARKER,
     ``exclude=None`` keeps every file (the second loader); ``property_type=None``
     keeps every type. Repeated lines all stay.
     """
-    out = records
+    conds = []
     if exclude is not None:
-        out = out.where(~is_skipped_file("source_file", exclude))
+        conds.append(~is_skipped_file("source_file", exclude))
     if property_type is not None:
-        out = out.where(F.col("PropertyType") == F.lit(property_type))
-    return out
+        conds.append(F.col("PropertyType") == F.lit(property_type))
+    if not conds:
+        return records
+    cond = conds[0] if len(conds) == 1 else conds[0] & conds[1]
+    return records.where(cond)
 
 
 def file_manifest(extract_files: DataFrame,
