@@ -402,8 +402,22 @@ class Pipeline:
         return self._run("dashboard_tables", body)
 
     def run_all(self) -> None:
-        for stage in STAGES:
-            getattr(self, stage)()
+        """Every stage in dependency order.
+
+        Stages that only share finished inputs run side by side as concurrent
+        Spark jobs: the profile beside the enrichment chain, and the market
+        tables beside outlier detection and the dashboard tables. Each stage
+        still runs once, after everything it reads is committed.
+        """
+        self.combine_monthly_extracts()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(self.profile_extracts), pool.submit(self.flag_and_segment)]
+            for f in done:
+                f.result()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [pool.submit(self.market_analysis), pool.submit(self.dashboard_tables)]
+            for f in done:
+                f.result()
 
     def report_counts(self, stage: str, names: list[str]) -> DataFrame:
         """One row per written report table of a stage with its row count."""
