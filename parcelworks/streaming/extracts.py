@@ -11,6 +11,8 @@ own month; the state holds one row per month, which stays small.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,8 +56,11 @@ def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def _write_epoch(target_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # Each epoch holds the complete counts; a replayed epoch rewrites its own folder.
-        batch.write.mode("overwrite").parquet(f"{target_dir}/epoch={epoch_id:012d}")
+        # Each epoch holds the complete counts. A replayed epoch (after a stop)
+        # writes a new attempt folder beside any earlier one; committed attempts
+        # of one epoch hold the same counts, and nothing is overwritten.
+        batch.write.mode("errorifexists").parquet(
+            f"{target_dir}/epoch={epoch_id:012d}/attempt-{uuid.uuid4().hex}")
     return write
 
 
@@ -73,13 +78,21 @@ def start_monthly_counts(spark: SparkSession, landing_dir: str, schema: StructTy
 
 
 def latest_counts(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The counts of the last epoch whose write committed (has ``_SUCCESS``)."""
+    """The counts of the last epoch with a committed attempt (one with ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                    if s.isDirectory() and s.getPath().getName().startswith("epoch=")
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    if not epochs:
-        raise ValueError(f"no committed counts under {target_dir}")
-    return spark.read.parquet(f"{target_dir}/{epochs[-1]}")
+
+    def committed(epoch):
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(epoch.getPath())
+                          if a.isDirectory()
+                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        return attempts[0] if attempts else None
+
+    epochs = sorted((s.getPath().getName(), s) for s in fs.listStatus(path)
+                    if s.isDirectory() and s.getPath().getName().startswith("epoch="))
+    for name, status in reversed(epochs):
+        attempt = committed(status)
+        if attempt is not None:
+            return spark.read.parquet(f"{target_dir}/{name}/{attempt}")
+    raise ValueError(f"no committed counts under {target_dir}")
