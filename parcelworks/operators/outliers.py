@@ -4,11 +4,11 @@ Fences are computed once over the whole table as a single aggregate, and the
 flagging side reads them as one scalar subquery (a one-row struct) rather than
 through a join, so the fact table is never shuffled to apply them.
 
-Exact quartiles use Spark's ``percentile``, whose buffer is a value -> count
-map combined map-side; its final merge is bounded by the number of distinct
-values of a field (rounded prices, areas, days and ratios repeat heavily), not
-by the row count. ``approx_fences`` is the opt-in alternative for fields with
-very many distinct values.
+Exact quartiles count rows per (field, value) first, a shuffle spread over all
+reducers, and interpolate over those counts, so the single final task of a
+whole-table quantile sees each distinct value of a field once (rounded prices,
+areas, days and ratios repeat heavily). ``approx_fences`` is the opt-in
+alternative with fixed-size sketches for fields with very many distinct values.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import any_of, flag, rnd
+from parcelworks.functions.quantiles import Quantile, exact_quantiles, median_of, with_quantiles
 
 # Fields checked for outliers, in report order.
 OUTLIER_FIELDS = ["ClosePrice", "LivingArea", "DaysOnMarket", "price_per_sqft", "list_to_close_ratio"]
@@ -37,8 +38,7 @@ def _fence_struct(q1: Column, q3: Column, k: float) -> list[Column]:
 
 def _fences(df: DataFrame, fields: list[str], k: float, quartiles, snap: bool) -> DataFrame:
     fields = [f for f in fields if f in df.columns]
-    aggs = [quartiles(f).alias(f"_q{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs)
+    row = quartiles(df, fields)
     entries = []
     for i, f in enumerate(fields):
         q1, q3 = F.col(f"_q{i}")[0], F.col(f"_q{i}")[1]
@@ -50,8 +50,11 @@ def _fences(df: DataFrame, fields: list[str], k: float, quartiles, snap: bool) -
 
 def iqr_fences(df: DataFrame, fields: list[str] | None = None, k: float = IQR_K) -> DataFrame:
     """Exact Q1, Q3 (linear interpolation), IQR and fences, one row per field."""
-    return _fences(df, fields or OUTLIER_FIELDS, k,
-                   lambda f: F.percentile(F.col(f), F.array(F.lit(0.25), F.lit(0.75))), snap=True)
+    def quartiles(d: DataFrame, names: list[str]) -> DataFrame:
+        return exact_quantiles(d, [], [Quantile(F.col(f), [0.25, 0.75]).alias(f"_q{i}")
+                                       for i, f in enumerate(names)])
+
+    return _fences(df, fields or OUTLIER_FIELDS, k, quartiles, snap=True)
 
 
 def approx_fences(df: DataFrame, fields: list[str] | None = None, k: float = IQR_K,
@@ -62,9 +65,11 @@ def approx_fences(df: DataFrame, fields: list[str] | None = None, k: float = IQR
     whatever the number of rows or distinct values. The quartiles are values
     of the field and are used as they are.
     """
-    return _fences(df, fields or OUTLIER_FIELDS, k,
-                   lambda f: F.percentile_approx(F.col(f), [0.25, 0.75], accuracy).cast("array<double>"),
-                   snap=False)
+    def quartiles(d: DataFrame, names: list[str]) -> DataFrame:
+        return d.agg(*[F.percentile_approx(F.col(f), [0.25, 0.75], accuracy).cast("array<double>")
+                       .alias(f"_q{i}") for i, f in enumerate(names)])
+
+    return _fences(df, fields or OUTLIER_FIELDS, k, quartiles, snap=False)
 
 
 def iqr_flags(df: DataFrame, fences: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -92,11 +97,11 @@ def outlier_impact(flagged: DataFrame, fields: list[str] | None = None) -> DataF
     kept = ~F.col("any_outlier_flag")
     aggs = [F.count(F.lit(1)).alias("_before"), F.count_if(kept).alias("_after")]
     for i, f in enumerate(fields):
-        aggs.append(F.median(f).alias(f"_mb{i}"))
-        aggs.append(F.median(F.when(kept, F.col(f))).alias(f"_ma{i}"))
+        aggs.append(median_of(f).alias(f"_mb{i}"))
+        aggs.append(median_of(F.when(kept, F.col(f))).alias(f"_ma{i}"))
     entries = [F.struct(F.lit(f).alias("field"), F.col(f"_mb{i}").alias("median_before"),
                         F.col(f"_ma{i}").alias("median_after")) for i, f in enumerate(fields)]
-    return (flagged.agg(*aggs)
+    return (with_quantiles(flagged, [], aggs)
             .select(F.col("_before").alias("rows_before"), F.col("_after").alias("rows_after"),
                     F.inline(F.array(*entries)))
             .select("field", "rows_before", "rows_after", "median_before", "median_after",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import safe_ratio
+from parcelworks.functions.quantiles import median_of, with_quantiles
 
 # Fewest training sales a city or county needs before its own median is used.
 MIN_GROUP_SALES = 20
@@ -34,18 +35,19 @@ def _group_medians(train: DataFrame, key: str, prefix: str) -> DataFrame:
     ratio = safe_ratio("ClosePrice", "ListPrice")
     ppsf = safe_ratio("ClosePrice", "LivingArea")
     enough = F.lit(MIN_GROUP_SALES)
-    return (train.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.when(F.count(ratio) >= enough, F.median(ratio)).alias(f"ratio_{prefix}"),
-                 F.when(F.count(ppsf) >= enough, F.median(ppsf)).alias(f"ppsf_{prefix}")))
+    stats = with_quantiles(train.where(F.col(key).isNotNull()), [key], [
+        F.count(ratio).alias("_nr"), F.count(ppsf).alias("_np"),
+        median_of(ratio).alias("_mr"), median_of(ppsf).alias("_mp")])
+    return stats.select(key, F.when(F.col("_nr") >= enough, F.col("_mr")).alias(f"ratio_{prefix}"),
+                        F.when(F.col("_np") >= enough, F.col("_mp")).alias(f"ppsf_{prefix}"))
 
 
 def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
     """Learn the group medians from training sales (``ClosePrice`` known)."""
     ratio = safe_ratio("ClosePrice", "ListPrice")
     ppsf = safe_ratio("ClosePrice", "LivingArea")
-    overall = train.agg(F.median(ratio).alias("ratio_all"), F.median(ppsf).alias("ppsf_all"),
-                        F.median("ClosePrice").alias("price_all"))
+    overall = with_quantiles(train, [], [median_of(ratio).alias("ratio_all"), median_of(ppsf).alias("ppsf_all"),
+                                         median_of("ClosePrice").alias("price_all")])
     return {
         "city": _group_medians(train, "City", "city"),
         "county": _group_medians(train, "CountyOrParish", "county"),
@@ -76,9 +78,8 @@ def baseline_prediction(train: DataFrame, test: DataFrame) -> DataFrame:
     square foot of the sale's city (overall median when the city has none;
     the training median close price when the area is missing)."""
     ppsf = safe_ratio("ClosePrice", "LivingArea")
-    city = (train.where(F.col("City").isNotNull()).groupBy("City")
-            .agg(F.median(ppsf).alias("_city_ppsf")))
-    overall = train.agg(F.median(ppsf).alias("p"), F.median("ClosePrice").alias("c")) \
+    city = with_quantiles(train.where(F.col("City").isNotNull()), ["City"], [median_of(ppsf).alias("_city_ppsf")])
+    overall = with_quantiles(train, [], [median_of(ppsf).alias("p"), median_of("ClosePrice").alias("c")]) \
         .select(F.struct("*").alias("o")).scalar()
     joined = test.join(city, "City", "left")
     rate = F.coalesce("_city_ppsf", overall["p"])
@@ -89,4 +90,4 @@ def baseline_prediction(train: DataFrame, test: DataFrame) -> DataFrame:
 def median_abs_pct_error(df: DataFrame, pred_col: str) -> DataFrame:
     """Median of |prediction - ClosePrice| / ClosePrice over rows with both."""
     err = F.abs(F.col(pred_col) - F.col("ClosePrice")) / F.col("ClosePrice")
-    return df.where(F.col("ClosePrice") > 0).agg(F.median(err).alias("median_ape"))
+    return with_quantiles(df.where(F.col("ClosePrice") > 0), [], [median_of(err).alias("median_ape")])

@@ -51,6 +51,7 @@ def high_missing_columns(report: DataFrame, threshold: float = HIGH_MISSING_THRE
 def numeric_summary(df: DataFrame, cols: list[str], table_name: str) -> DataFrame:
     """count, min, p25, median, mean, p75, max per column, exact and unrounded."""
     from parcelworks.functions.expr import exact_mean
+    from parcelworks.functions.quantiles import Quantile, with_quantiles
     from parcelworks.operators.reports import MEAN_DECIMALS
 
     cols = [c for c in cols if c in df.columns]
@@ -59,33 +60,34 @@ def numeric_summary(df: DataFrame, cols: list[str], table_name: str) -> DataFram
         x = F.col(c)
         aggs += [F.count(x).alias(f"_n{i}"), F.min(x).cast("double").alias(f"_lo{i}"),
                  F.max(x).cast("double").alias(f"_hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
+                 Quantile(x, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
                  exact_mean(x, MEAN_DECIMALS.get(c, 2)).alias(f"_m{i}")]
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
                         F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].alias("p25"),
                         F.col(f"_q{i}")[1].alias("median"), F.col(f"_m{i}").alias("mean"),
                         F.col(f"_q{i}")[2].alias("p75"), F.col(f"_hi{i}").alias("max"))
                for i, c in enumerate(cols)]
-    return (df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return (with_quantiles(df, [], aggs).select(F.inline(F.array(*entries)))
             .select(F.lit(table_name).alias("table_name"), "*"))
 
 
 def feature_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Non-NULL count, exact median, mean, min and max of derived features."""
     from parcelworks.functions.expr import exact_mean
+    from parcelworks.functions.quantiles import median_of, with_quantiles
     from parcelworks.operators.reports import MEAN_DECIMALS
 
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
-        aggs += [F.count(x).alias(f"_n{i}"), F.median(x).alias(f"_md{i}"),
+        aggs += [F.count(x).alias(f"_n{i}"), median_of(x).alias(f"_md{i}"),
                  exact_mean(x, MEAN_DECIMALS.get(c, 2)).alias(f"_m{i}"),
                  F.min(x).cast("double").alias(f"_lo{i}"), F.max(x).cast("double").alias(f"_hi{i}")]
     entries = [F.struct(F.lit(c).alias("feature"), F.col(f"_n{i}").alias("non_null_count"),
                         F.col(f"_md{i}").alias("median"), F.col(f"_m{i}").alias("mean"),
                         F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
                for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+    return with_quantiles(df, [], aggs).select(F.inline(F.array(*entries)))
 
 
 def dom_bucket_distribution(df: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 Every table follows the same recipe, kept in ``grouped_report``: drop rows with
 a NULL group key, aggregate with exact medians and order-independent means,
 round each measure half to even, then order (and, for rankings, cut with ties
-broken by the group keys). Aggregations are partial then final, so a hot key
-(one office holding a tenth of the rows) is pre-combined map-side and its final
-merge is bounded by the number of distinct values, not rows.
+broken by the group keys). Plain aggregates are partial then final, so a hot
+key (one office holding a tenth of the rows) is pre-combined map-side; medians
+first count rows per (group, value), spread over all reducers, so the final
+step of a group handles each distinct value once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import exact_mean, exact_sum, rnd, safe_ratio
+from parcelworks.functions.quantiles import Quantile, median_of, with_quantiles
 
 # Fractional digits the inputs of a mean carry (prices in cents, ratios at 4 dp).
 MEAN_DECIMALS = {
@@ -23,22 +25,25 @@ MEAN_DECIMALS = {
 }
 
 
-def med(c: str, digits: int) -> Column:
-    return rnd(F.median(c), digits)
+def med(c: str, digits: int) -> Quantile:
+    """Exact median of ``c`` rounded to ``digits`` (see ``functions.quantiles``)."""
+    return median_of(c, digits)
 
 
 def mean(c: str, digits: int) -> Column:
     return rnd(exact_mean(c, MEAN_DECIMALS.get(c, 6)), digits)
 
 
-def grouped_report(df: DataFrame, keys: list[str], measures: list[Column],
+def grouped_report(df: DataFrame, keys: list[str], measures: list[Column | Quantile],
                    order: list[Column] | None = None, limit: int | None = None) -> DataFrame:
     """Group by ``keys`` (NULL keys dropped), aggregate, then order and cut.
 
-    A ``limit`` is a ranking: ``order`` should start with the ranking measure
-    descending; the keys ascending break ties at the cut.
+    Medians are computed from per-value counts (``with_quantiles``), so a hot
+    group never funnels its rows' values through one task. A ``limit`` is a
+    ranking: ``order`` should start with the ranking measure descending; the
+    keys ascending break ties at the cut.
     """
-    out = df.dropna(subset=keys).groupBy(*keys).agg(*measures)
+    out = with_quantiles(df.dropna(subset=keys), keys, measures)
     if limit is not None:
         tie = [F.col(k).asc() for k in keys]
         return out.orderBy(*(order or []), *tie).limit(limit)
@@ -49,7 +54,7 @@ def grouped_report(df: DataFrame, keys: list[str], measures: list[Column],
 
 # ----------------------------------------------------------------- segments
 
-def segment_measures() -> list[Column]:
+def segment_measures() -> list[Column | Quantile]:
     return [
         F.count("ClosePrice").alias("sales_count"),
         med("ClosePrice", 2).alias("median_close_price"),
@@ -130,7 +135,7 @@ def monthly_absorption_rate(listings: DataFrame, sold: DataFrame) -> DataFrame:
     return inv.withColumn("absorption_rate", rnd(safe_ratio("sales_count", "new_listings"), 4))
 
 
-def _place_measures() -> list[Column]:
+def _place_measures() -> list[Column | Quantile]:
     return [
         med("ClosePrice", 2).alias("median_close_price"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
@@ -182,14 +187,14 @@ def top_cities_by_sales(sold: DataFrame, n: int = 100) -> DataFrame:
 
 def market_summary(sold: DataFrame) -> DataFrame:
     """One-row headline; the unknown month sorts last as text."""
-    return sold.agg(
+    return with_quantiles(sold, [], [
         F.min("year_month").alias("first_month"),
         F.max("year_month").alias("last_month"),
-        F.median("ClosePrice").alias("median_close_price"),
-        F.median("DaysOnMarket").alias("median_dom"),
-        F.median("price_per_sqft").alias("median_price_per_sqft"),
+        median_of("ClosePrice").alias("median_close_price"),
+        median_of("DaysOnMarket").alias("median_dom"),
+        median_of("price_per_sqft").alias("median_price_per_sqft"),
         exact_mean("rate_30yr_fixed", MEAN_DECIMALS["rate_30yr_fixed"]).alias("mean_rate"),
-    )
+    ])
 
 
 def top_districts(df: DataFrame, table_name: str, n: int = 10) -> DataFrame:
@@ -248,7 +253,7 @@ def market_trends_combined(trends: DataFrame, new_listings: DataFrame) -> DataFr
             .orderBy("year_month"))
 
 
-def _seller_measures() -> list[Column]:
+def _seller_measures() -> list[Column | Quantile]:
     return [
         F.count("ClosePrice").alias("units_sold"),
         exact_sum("ClosePrice", MEAN_DECIMALS["ClosePrice"]).alias("total_sales_volume"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import DOM_BUCKETS, rnd
+from parcelworks.functions.quantiles import median_of, with_quantiles
 from parcelworks.operators import clean, features, outliers, profile, quality, reports, spatial
 from parcelworks.plans import enrich
 from parcelworks.sources import boundaries, rates
@@ -580,12 +581,12 @@ def area_report(spark: SparkSession, data_dir: str, city: str = AREA_CITY,
         return df.select(F.lit(section).alias("section"), label.cast("string").alias("label"),
                          F.inline(entries))
 
-    pricing = sold.agg(
-        F.median("ClosePrice").alias("median_close_price"),
-        F.median("price_per_sqft").alias("median_price_per_sqft"),
-        F.median("list_to_close_ratio").alias("median_list_to_close"),
-        F.median("close_to_original_list_ratio").alias("median_close_to_orig"),
-        F.median("DaysOnMarket").alias("median_dom"))
+    pricing = with_quantiles(sold, [], [
+        median_of("ClosePrice").alias("median_close_price"),
+        median_of("price_per_sqft").alias("median_price_per_sqft"),
+        median_of("list_to_close_ratio").alias("median_list_to_close"),
+        median_of("close_to_original_list_ratio").alias("median_close_to_orig"),
+        median_of("DaysOnMarket").alias("median_dom")])
     activity_sold = sold.agg(F.count("ClosePrice").alias("closed_sales"),
                              F.count_distinct("ListAgentFullName").alias("active_agents"),
                              F.count_distinct("ListOfficeName").alias("active_offices"))
@@ -641,5 +642,5 @@ def price_cut_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.count_if(cut).alias("reduced"),
         rnd(F.try_divide(F.count_if(cut), F.count(F.lit(1))) * 100.0, 2).alias("reduced_percent"),
-        rnd(F.median(F.when(cut, F.col("price_reduction_pct"))), 2).alias("median_reduction_pct"),
+        median_of(F.when(cut, F.col("price_reduction_pct")), 2).alias("median_reduction_pct"),
     ], [F.col("year_month")])
