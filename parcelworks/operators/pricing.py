@@ -74,7 +74,7 @@ def split_by_close_date(sales: DataFrame, split_date: str = DEFAULT_SPLIT_DATE)
 
 
 def baseline_prediction(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Reference estimate: living area times the training median price per
+    """Baseline estimate: living area times the training median price per
     square foot of the sale's city (overall median when the city has none;
     the training median close price when the area is missing)."""
     ppsf = safe_ratio("ClosePrice", "LivingArea")
