@@ -642,3 +642,30 @@ def price_cut_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         rnd(F.try_divide(F.count_if(cut), F.count(F.lit(1))) * 100.0, 2).alias("reduced_percent"),
         median_of(F.when(cut, F.col("price_reduction_pct")), 2).alias("median_reduction_pct"),
     ], [F.col("year_month")])
+
+
+def active_inventory_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active listings per extract month beside clean sales closed that month.
+
+    Each monthly listing extract reports every listing's status as of that
+    month, so the distinct keys with status ``Active`` in a month's file are
+    that month's active inventory (the month comes from the file name).
+    Absorption here is clean sale lines closed in the month over that
+    inventory, NULL without inventory. Both sides are aggregated to one row
+    per month before the full outer join.
+    """
+    t = _t(spark, data_dir)
+    month = F.regexp_replace(F.regexp_extract("source_file", r"(\d{6})", 1), r"^(\d{4})(\d{2})$", "$1-$2")
+    listings = (enrich.selected_listings(t)
+                .where(F.col("ListingKey").isNotNull() & (F.col("StandardStatus") == "Active"))
+                .select(month.alias("year_month"), "ListingKey")
+                .where(F.col("year_month") != "")
+                .groupBy("year_month").agg(F.count_distinct("ListingKey").alias("active_listings")))
+    sales = (enrich.clean_sales(t).groupBy("year_month")
+             .agg(F.count(F.lit(1)).alias("closed_sales")))
+    return (listings.join(sales, "year_month", "full")
+            .select("year_month",
+                    F.coalesce("active_listings", F.lit(0)).cast("long").alias("active_listings"),
+                    F.coalesce("closed_sales", F.lit(0)).cast("long").alias("closed_sales"))
+            .withColumn("absorption_rate", rnd(F.try_divide(F.col("closed_sales"), F.col("active_listings")), 4))
+            .orderBy("year_month"))

@@ -687,3 +687,15 @@ SELECT year_month, CAST(count(*) AS BIGINT) AS listings,
        {_rnd("count(*) FILTER (WHERE price_reduction > 0) / count(*) * 100", 2)} AS reduced_percent,
        {_rnd("median(pct) FILTER (WHERE price_reduction > 0)", 2)} AS median_reduction_pct
 FROM c GROUP BY year_month ORDER BY year_month"""
+
+ACTIVE_INVENTORY_MONTHLY = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS}, {_RATES}, {_CLEAN_SALES},
+act AS (
+  SELECT regexp_replace(regexp_extract(source_file, '(\\d{{6}})', 1), '^(\\d{{4}})(\\d{{2}})$', '\\1-\\2')
+           AS year_month, count(DISTINCT ListingKey) AS n
+  FROM sel_listings WHERE ListingKey IS NOT NULL AND StandardStatus = 'Active'
+  GROUP BY 1 HAVING year_month <> ''),
+sal AS (SELECT year_month, count(*) AS n FROM clean_sales GROUP BY 1)
+SELECT coalesce(a.year_month, s.year_month) AS year_month, CAST(coalesce(a.n, 0) AS BIGINT) AS active_listings,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS closed_sales,
+       {_rnd("coalesce(s.n, 0) / nullif(coalesce(a.n, 0), 0)", 4)} AS absorption_rate
+FROM act a FULL OUTER JOIN sal s ON a.year_month = s.year_month"""

@@ -28,6 +28,7 @@ CASES = [
     "enrich_with_rates", "attach_school_districts", "agent_detail", "office_detail", "feature_sample",
     "export_flagged_sold", "boundaries_to_wgs84", "flag_and_segment", "market_analysis", "dashboard_tables",
     "refresh_all_reports", "latest_listing_state", "price_cut_trends",
+    "active_inventory_monthly",
 ]
 
 
