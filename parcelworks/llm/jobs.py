@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm import packing, quality_rules, sharding, token_files, vector_search
-from parcelworks.llm.common import table
+from parcelworks.llm import language, packing, quality_rules, sharding, token_files, vector_search, web_archive
+from parcelworks.llm.common import materialize, table
 from parcelworks.llm.tokens import read_tokenizer
 from parcelworks.plans.stages import new_run_folder
 
@@ -40,3 +40,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = vector_search.quantized(table(spark, data_dir, "embeddings"))
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and return each capture's payload and what it refers to."""
+    path = new_run_folder(spark, "archives")
+    web_archive.write_archives(table(spark, data_dir, "pages"), path)
+    captures = web_archive.assemble_captures(materialize(web_archive.read_records(spark, path, with_payload=False), "archive-records"))
+    return captures.select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"),
+        F.col("response.fields")["content-length"].cast("long").alias("payload_bytes"),
+        F.when(F.col("response.record_type") == "response", F.col("response.payload_sha1"))
+        .otherwise(F.substring_index("response.payload_digest", ":", -1)).alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        F.col("metadata.fields")["original-page-id"].cast("long").alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents, chosen by id, is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    return language.with_language(docs, model, keep=["doc_id", "held_out"]).select("row.*", "lang_pred", "score")
