@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm import language, packing, quality_rules, sharding, token_files, vector_search, web_archive
+from parcelworks.llm import language, packing, quality_rules, sharding, similarity_join, token_files, vector_search, web_archive
 from parcelworks.llm.common import materialize, table
 from parcelworks.llm.tokens import read_tokenizer
 from parcelworks.plans.stages import new_run_folder
@@ -62,3 +62,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.fit_language_model(docs.where("NOT held_out"))
     return language.with_language(docs, model, keep=["doc_id", "held_out"]).select("row.*", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document: linked are texts that share 85% of their four-word shingles."""
+    return similarity_join.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)
