@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm import language, packing, quality_rules, sharding, similarity_join, token_files, vector_search, web_archive
+from parcelworks.llm import (language, licenses, packing, pieces, quality_rules, sharding, similarity_join,
+                             token_files, vector_search, web_archive)
 from parcelworks.llm.common import materialize, table
 from parcelworks.llm.tokens import read_tokenizer
 from parcelworks.plans.stages import new_run_folder
@@ -67,3 +68,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document: linked are texts that share 85% of their four-word shingles."""
     return similarity_join.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document's notices name; empty without a notice."""
+    return licenses.with_licenses(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the checksum of the text decoded from them."""
+    vocabulary = pieces.piece_table(spark)
+    encoded = materialize(pieces.encode(table(spark, data_dir, "documents"), vocabulary), "piece-ids")
+    return pieces.decode(encoded, vocabulary).select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
