@@ -29,7 +29,7 @@ def _rules(include_close: bool) -> list[tuple[str, Column]]:
          | ((F.col("LivingArea") > 0) & (F.col("LivingArea") <= MAX_LIVING_AREA))),
         ("days_on_market", F.col("DaysOnMarket") >= 0),
     ]
-    return [(name, F.coalesce(cond, F.lit(False))) for name, cond in rules]
+    return rules
 
 
 def sold_rules() -> list[tuple[str, Column]]:
@@ -63,6 +63,7 @@ def filter_funnel(df: DataFrame, rules: list[tuple[str, Column]], table_name: st
     passed = F.lit(True)
     for i, (_, cond) in enumerate(rules):
         prev = passed
+        cond = F.coalesce(cond, F.lit(False))  # a NULL is a row removed, and has to be counted
         passed = prev & cond
         aggs.append(F.count_if(prev & ~cond).alias(f"removed_{i}"))
         aggs.append(F.count_if(passed).alias(f"remaining_{i}"))

@@ -402,15 +402,15 @@ def zipcode_heatmap(spark: SparkSession, data_dir: str,
 
 
 def approx_unique_agents_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct agents per office from a HyperLogLog++ sketch (fixed size per office).
+    """Distinct agents per office from a HyperLogLog sketch (fixed size per office).
 
-    ``rsd`` 0.01 keeps the estimate within a few percent; small counts are
-    estimated by linear counting and come out exact in practice.
+    The sketch lists its values one by one while they are few, so small offices
+    come out exact; larger ones lie within a few percent.
     """
     df = enrich.sold_iqr(_t(spark, data_dir))
     return reports.grouped_report(
         df, ["ListOfficeName"],
-        [F.approx_count_distinct("ListAgentFullName", 0.01).cast("double").alias("unique_agents_estimate")],
+        [F.hll_sketch_estimate(F.hll_sketch_agg("ListAgentFullName", 14)).cast("double").alias("unique_agents_estimate")],
         [F.col("ListOfficeName")])
 
 
@@ -599,7 +599,7 @@ def area_report(spark: SparkSession, data_dir: str, city: str = AREA_CITY,
                                                 "median_list_to_close", "median_close_to_orig", "median_dom"]),
         long(activity_sold, "activity", F.lit(city), ["closed_sales", "active_agents", "active_offices"]),
         long(activity_list, "activity", F.lit(city), ["new_listings"]),
-        long(agents, "top_agents", F.concat_ws(" <", "ListAgentFullName", "ListAgentEmail"),
+        long(agents, "top_agents", F.concat_ws(" ", "ListAgentFullName", F.concat(F.lit("<"), "ListAgentEmail", F.lit(">"))),
              ["units_sold", "total_sales_volume", "median_close_price"]),
         long(offices, "top_offices", F.col("ListOfficeName"),
              ["units_sold", "total_sales_volume", "unique_agents"]),

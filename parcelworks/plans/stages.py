@@ -104,6 +104,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

@@ -185,3 +185,13 @@ def test_slice_applies_before_aggregating(spark, months, expected):
     df = spark.createDataFrame([("2025-03", "Port Alder"), ("2024-03", "Port Alder"), ("2025-03", "Elsewhere")],
                                "year_month string, City string")
     assert reports.slice_market(df, months=months, city=["Port Alder"]).count() == expected
+
+
+def test_validity_rules_reach_the_scan(spark, tmp_path):
+    path = str(tmp_path / "sales")
+    spark.sql("SELECT 1D AS ClosePrice, 1D AS ListPrice, 1D AS OriginalListPrice, 1D AS LivingArea, 1D AS DaysOnMarket").write.parquet(path)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2_000)
+    plan = clean.valid_sold(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: [")[1]
+    assert all(f"({c}," in pushed for c in ("ClosePrice", "ListPrice", "LivingArea", "DaysOnMarket"))

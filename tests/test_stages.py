@@ -59,13 +59,13 @@ def test_missing_needed_column_is_named(spark, sf0001, tmp_path):
 def test_csv_round_trip_keeps_quotes_newlines_and_accents(spark, tmp_path):
     # Made-up remarks with the characters that break naive CSV handling.
     rows = [(1, 'He said "sunny", then left', "line one\nline two", "Café"),
-            (2, "", None, "naïve, façade")]
+            (2, "", None, "naïve, façade"), (3, " padded ", "x ", " y")]
     df = spark.createDataFrame(rows, "id long, a string, b string, c string")
     path = str(tmp_path / "t.csv")
     write_csv(df, path)
     back = read_csv(spark, path, "id long, a string, b string, c string").orderBy("id").collect()
     assert [tuple(r) for r in back] == [(1, 'He said "sunny", then left', "line one\nline two", "Café"),
-                                        (2, None, None, "naïve, façade")]
+                                        (2, None, None, "naïve, façade"), (3, " padded ", "x ", " y")]
 
 
 def test_flagged_export_round_trip(spark, sf0001, tmp_path):
