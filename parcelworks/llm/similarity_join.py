@@ -6,8 +6,9 @@ fragment on its own and summed per pair.
 
 Two sets can only be similar if they share a shingle among the first few of
 each in the global order. Documents that share such a shingle form a bucket.
-First, each bucket is compared with one member; that joins most groups of
-copies. Then only pairs whose members are still in different groups are left.
+First, each bucket is compared with a few of its members, which joins most
+groups of copies; this repeats while it saves at least half of the remaining
+pairs. Then all pairs whose members are still in different groups are compared.
 Links within a group couldn't change it, so none that matters is missed.
 """
 
@@ -29,7 +30,7 @@ from parcelworks.llm.tokens import slices
 SLOT_BITS = 20  # the frequency sketch has a million counters, whatever the corpus
 PIECES = 64
 FRAGMENTS = 4
-STAR_ROUNDS = 2
+REPRESENTATIVES = 16  # members that the rest of a bucket is compared with at a time
 MAX_WORDS = 1_000_000
 
 
@@ -118,6 +119,13 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * common >= {percent} * (na + nb - common)").select("a", "b"))
 
 
+def _pairs_left(placed: DataFrame) -> int:
+    """How many pairs of members of different components the buckets hold."""
+    parts = placed.groupBy("shingle", "component").agg(F.count("*").cast("decimal(19,0)").alias("n"))
+    whole = parts.groupBy("shingle").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    return int(whole.agg(F.sum(F.expr("(all * all - within) / 2"))).first()[0] or 0)
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -138,29 +146,36 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
     # Sizes must be close, and what follows the first shared shingle must suffice.
     possible = (f"100 * least(na, nb) >= {percent} * greatest(na, nb) AND "
                 f"100 * least(na - pa, nb - pb) >= {percent} * (na + nb - least(na - pa, nb - pb))")
-    links, groups = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        if groups is None:
-            placed = members.withColumn("component", F.col("set_id"))
-        else:
-            placed = (members.join(groups, F.col("set_id") == F.col("node"), "left")
-                      .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
-            split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-            placed = materialize(placed.join(split, "shingle"), "split-buckets")
+    links, placed, turn = None, members.withColumn("component", F.col("set_id")), 0
+    before, left = None, _pairs_left(placed)
+    while left:
         a = placed.select("shingle", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("pa"), F.col("component").alias("ca"))
-        if turn < STAR_ROUNDS:
-            one = F.min(F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), "set_id", "n", "at", "component")).alias("one")
-            b = placed.groupBy("shingle").agg(one).select("shingle", F.col("one.set_id").alias("b"), F.col("one.n").alias("nb"), F.col("one.at").alias("pb"), F.col("one.component").alias("cb"))
-            apart = "ca != cb"
-        else:
+        compare_all = left <= members.count() or (before is not None and 2 * left > before)
+        if compare_all:
             b = a.toDF("shingle", "b", "nb", "pb", "cb")
             apart = "ca < cb"
+        else:
+            draw = F.xxhash64(F.lit(turn), "set_id")
+            one = F.min(F.struct(draw.alias("draw"), "set_id", "n", "at", "component")).alias("one")
+            b = (placed.groupBy("shingle", F.pmod(draw, F.lit(REPRESENTATIVES)).alias("slot")).agg(one)
+                 .select("shingle", F.col("one.set_id").alias("b"), F.col("one.n").alias("nb"), F.col("one.at").alias("pb"), F.col("one.component").alias("cb")))
+            apart = "ca != cb"
         pairs = a.join(b, "shingle").where(apart).where(possible)
         swap = F.col("a") > F.col("b")
         pairs = pairs.select(*(F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("na", "nb"), ("nb", "na")))).distinct()
         found = materialize(_similar(materialize(pairs, "pairs"), segments, percent), "similar")
         links = found if links is None else links.unionByName(found)
+        if compare_all:
+            break
         groups = connected_components(links)
+        placed = (members.join(groups, F.col("set_id") == F.col("node"), "left")
+                  .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
+        split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
+        placed = materialize(placed.join(split, "shingle"), "split-buckets")
+        before, left, turn = left, _pairs_left(placed), turn + 1
+    if links is None:
+        links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    groups = connected_components(links)
     group = F.coalesce("component", "set_id")
     placed = materialize(sets.select("key", "n", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select("key", "n", group.alias("member_of")), "placed")
     smallest = placed.where("member_of IS NOT NULL").groupBy(F.col("member_of").alias("of")).agg(F.min("key").alias("smallest"), F.count("*").alias("size")).where("size > 1")
