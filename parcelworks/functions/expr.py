@@ -98,17 +98,3 @@ def numeric_text(c: str | Column) -> Column:
 def strict_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date in one explicit format; unparseable text gives NULL."""
     return F.try_to_date(F.trim(col_of(c)), fmt)
-
-
-def clean_double(c: str | Column) -> Column:
-    """Double with NaN normalised to NULL."""
-    x = col_of(c)
-    return F.nanvl(x, F.lit(None).cast("double"))
-
-
-def exact_sum(c: str | Column, decimals: int) -> Column:
-    """Order-independent sum of values with at most ``decimals`` fractional digits;
-    0 for a group without values."""
-    x = col_of(c)
-    total = F.sum(x.cast(f"decimal(24,{decimals})"))
-    return F.coalesce(total.cast("double"), F.lit(0.0))

@@ -1,103 +1,145 @@
-"""Exact quantiles that scale: count values first, then interpolate.
+"""Exact measures of groups that scale: count values first, then measure the counts.
 
 Spark's ``percentile`` keeps a value -> count map per group and merges the maps
 of every input partition in one task per group. For a whole-table quantile,
 or a group holding a large share of the rows, that task receives one map per
-partition. Here the values are first counted per (group, measure, value), a
-shuffle spread over all reducers by value, and ``percentile`` then runs with
-those counts as frequencies, so each group's final task sees each distinct
-value once. The result is exactly that of ``percentile`` on the rows.
+partition. Here the values are first counted per (group, column, value), a
+shuffle spread over all reducers by value, and each group's final task then
+sees each distinct value once. Counts, sums, means and extremes follow from the
+same counts, so a report with medians reads its rows once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.expr import rnd
+
 
 @dataclass
-class Quantile:
-    """An exact quantile measure of one column, for ``exact_quantiles``.
+class Measure:
+    """A measure of one numeric column that follows from how often each value occurs.
 
-    ``percentages`` is a float (one value) or a list (an array of values);
-    ``digits`` rounds a single value half to even after interpolation.
+    ``digits`` rounds the result half to even. Measures that name their column
+    as text share its counts.
     """
 
-    column: Column
-    percentages: float | list[float] = 0.5
+    column: str | Column
     digits: int | None = None
     name: str | None = None
 
-    def alias(self, name: str) -> "Quantile":
-        return Quantile(self.column, self.percentages, self.digits, name)
+    def alias(self, name: str) -> Measure:
+        return replace(self, name=name)
 
+    def of_counts(self, value: Column, n: Column) -> Column:
+        """The measure from values and their counts; both are NULL for other columns' rows."""
+        raise NotImplementedError
+
+    def result(self, value: Column, n: Column) -> Column:
+        out = self.of_counts(value, n)
+        return (out if self.digits is None else rnd(out, self.digits)).alias(self.name)
 
-def median_of(c: str | Column, digits: int | None = None) -> Quantile:
-    return Quantile(F.col(c) if isinstance(c, str) else c, 0.5, digits)
 
+@dataclass
+class Quantile(Measure):
+    """An exact quantile; ``percentages`` is a float (one value) or a list (an array of values)."""
 
-def exact_quantiles(df: DataFrame, keys: list[str], measures: list[Quantile]) -> DataFrame:
-    """One row per key group (present in the counted values) with one column per measure."""
-    from parcelworks.functions.expr import rnd
+    percentages: float | list[float] = 0.5
 
-    names = [m.name for m in measures]
-    pairs = df.select(*[F.col(k) for k in keys], F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_m"), m.column.cast("double").alias("_v")) for i, m in enumerate(measures)])))
-    counts = (pairs.where(F.col("_v").isNotNull())
-              .groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_n")))
-    aggs = []
-    for i, (m, name) in enumerate(zip(measures, names)):
-        mine = F.col("_m") == i
-        p = m.percentages
+    def of_counts(self, value: Column, n: Column) -> Column:
+        p = self.percentages
         pct = F.array(*[F.lit(float(x)) for x in p]) if isinstance(p, list) else F.lit(float(p))
-        q = F.percentile(F.when(mine, F.col("_v")), pct, F.when(mine, F.col("_n")).otherwise(F.lit(0)))
-        if m.digits is not None and not isinstance(p, list):
-            q = rnd(q, m.digits)
-        aggs.append(q.alias(name))
-    return counts.groupBy(*keys).agg(*aggs)
+        return F.percentile(value, pct, F.coalesce(n, F.lit(0)))
+
 
+class Count(Measure):
+    """How many values are not NULL."""
+
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.coalesce(F.sum(F.when(value.isNotNull(), n)), F.lit(0))
+
+
+class Lowest(Measure):
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.min(value)
+
+
+class Highest(Measure):
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.max(value)
+
+
+@dataclass
+class Total(Measure):
+    """Sum of values with at most ``decimals`` fractional digits, in any order the same; 0 without values."""
 
-def with_quantiles(df: DataFrame, keys: list[str], measures: list[Column | Quantile]) -> DataFrame:
-    """Group by ``keys`` computing plain aggregates and exact quantiles, with the
-    output columns in the order of ``measures``.
+    decimals: int = 2
 
-    Plain aggregates run in one partial/final aggregation; quantiles run in
-    ``exact_quantiles``; the two one-row-per-group results are joined on the
-    keys (a NULL-safe join, so NULL keys are kept when the caller keeps them);
-    without keys the quantile row is read as a scalar subquery.
+    def of_counts(self, value: Column, n: Column) -> Column:
+        total = F.sum(value.cast(f"decimal(22,{self.decimals})") * n.cast("decimal(15,0)"))
+        return F.coalesce(total.cast("double"), F.lit(0.0))
+
+
+@dataclass
+class Mean(Measure):
+    """Mean of values with at most ``decimals`` fractional digits, in any order the same."""
+
+    decimals: int = 2
+
+    def of_counts(self, value: Column, n: Column) -> Column:
+        scaled = F.rint(value * F.lit(float(10**self.decimals))).cast("decimal(22,0)")
+        total = F.sum(scaled * n.cast("decimal(15,0)")).cast("decimal(20,0)")
+        rows = F.sum(F.when(value.isNotNull(), n))
+        return (total / (rows * F.lit(10**self.decimals)).cast("decimal(18,0)")).cast("double")
+
+
+def median_of(c: str | Column, digits: int | None = None) -> Quantile:
+    return Quantile(c, digits)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """One row per key group with one column per measure, from one read of ``df``."""
+    columns: dict[str, Column] = {}
+    of: list[int] = []
+    for i, m in enumerate(measures):
+        label = m.column if isinstance(m.column, str) else f"\0{i}"
+        columns.setdefault(label, F.col(label) if isinstance(m.column, str) else m.column)
+        of.append(list(columns).index(label))
+    pairs = df.select(*[F.col(k) for k in keys], F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v")) for i, c in enumerate(columns.values())])))
+    counts = pairs.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(*[
+        m.result(F.when(F.col("_m") == i, F.col("_v")), F.when(F.col("_m") == i, F.col("_n"))) for i, m in zip(of, measures)])
+
+
+def with_quantiles(df: DataFrame, keys: list[str], measures: list[Column | Measure]) -> DataFrame:
+    """Group by ``keys``, with the output columns in the order of ``measures``.
+
+    Every ``Measure`` comes from ``exact_quantiles``. Plain aggregates, such as
+    a mode, need a second read; the two one-row-per-group results are joined on
+    the keys (a NULL-safe join, so NULL keys are kept when the caller keeps
+    them), or read as a scalar subquery when there are no keys.
     """
-    quantiles = [m for m in measures if isinstance(m, Quantile)]
-    plain = [m for m in measures if not isinstance(m, Quantile)]
-    order = [m.name if isinstance(m, Quantile) else None for m in measures]
-    if not quantiles:
+    counted = [m for m in measures if isinstance(m, Measure)]
+    plain = [m for m in measures if not isinstance(m, Measure)]
+    if not counted:
         return df.groupBy(*keys).agg(*plain)
-    q = exact_quantiles(df, keys, quantiles)
-    if plain:
-        base = df.groupBy(*keys).agg(*plain)
-    elif keys:
-        base = df.select(*keys).distinct()
-    else:
-        base = df.agg(F.count(F.lit(1)).alias("_rows")).select()
+    q = exact_quantiles(df, keys, counted)
+    if not plain:
+        return q
+    base = df.groupBy(*keys).agg(*plain)
     if keys:
-        qa = q.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                      *[F.col(m.name) for m in quantiles])
-        cond = None
+        qa = q.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(m.name) for m in counted])
+        cond = F.lit(True)
         for i, k in enumerate(keys):
-            c = base[k].eqNullSafe(qa[f"_k{i}"])
-            cond = c if cond is None else cond & c
-        joined = base.join(qa, cond, "left").drop(*[f"_k{i}" for i in range(len(keys))])
+            cond &= base[k].eqNullSafe(qa[f"_k{i}"])
+        joined = base.join(qa, cond, "left")
     else:
-        # One row on each side: the quantiles come in as a scalar subquery.
-        qs = q.select(F.struct(*[m.name for m in quantiles]).alias("_q")).scalar()
-        joined = base.select("*", *[qs[m.name].alias(m.name) for m in quantiles])
-    plain_names = [c for c in base.columns if c not in keys]
-    cols, pi = [], 0
-    for name in order:
-        if name is None:
-            cols.append(plain_names[pi])
-            pi += 1
-        else:
-            cols.append(name)
-    return joined.select(*keys, *cols)
+        # One row on each side: the counted measures come in as a scalar subquery.
+        qs = q.select(F.struct(*[m.name for m in counted]).alias("_q")).scalar()
+        joined = base.select("*", *[qs[m.name].alias(m.name) for m in counted])
+    plain_names = iter([c for c in base.columns if c not in keys])
+    return joined.select(*keys, *[m.name if isinstance(m, Measure) else next(plain_names) for m in measures])

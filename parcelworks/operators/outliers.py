@@ -51,7 +51,7 @@ def _fences(df: DataFrame, fields: list[str], k: float, quartiles, snap: bool) -
 def iqr_fences(df: DataFrame, fields: list[str] | None = None, k: float = IQR_K) -> DataFrame:
     """Exact Q1, Q3 (linear interpolation), IQR and fences, one row per field."""
     def quartiles(d: DataFrame, names: list[str]) -> DataFrame:
-        return exact_quantiles(d, [], [Quantile(F.col(f), [0.25, 0.75]).alias(f"_q{i}")
+        return exact_quantiles(d, [], [Quantile(f, percentages=[0.25, 0.75]).alias(f"_q{i}")
                                        for i, f in enumerate(names)])
 
     return _fences(df, fields or OUTLIER_FIELDS, k, quartiles, snap=True)

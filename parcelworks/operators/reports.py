@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.expr import exact_mean, exact_sum, rnd, safe_ratio
-from parcelworks.functions.quantiles import Quantile, median_of, with_quantiles
+from parcelworks.functions.expr import rnd, safe_ratio
+from parcelworks.functions.quantiles import Count, Mean, Measure, Quantile, Total, median_of, with_quantiles
 
 # Fractional digits the inputs of a mean carry (prices in cents, ratios at 4 dp).
 MEAN_DECIMALS = {
@@ -30,11 +30,11 @@ def med(c: str, digits: int) -> Quantile:
     return median_of(c, digits)
 
 
-def mean(c: str, digits: int) -> Column:
-    return rnd(exact_mean(c, MEAN_DECIMALS.get(c, 6)), digits)
+def mean(c: str, digits: int | None = None) -> Mean:
+    return Mean(c, digits, decimals=MEAN_DECIMALS.get(c, 6))
 
 
-def grouped_report(df: DataFrame, keys: list[str], measures: list[Column | Quantile],
+def grouped_report(df: DataFrame, keys: list[str], measures: list[Column | Measure],
                    order: list[Column] | None = None, limit: int | None = None) -> DataFrame:
     """Group by ``keys`` (NULL keys dropped), aggregate, then order and cut.
 
@@ -54,9 +54,9 @@ def grouped_report(df: DataFrame, keys: list[str], measures: list[Column | Quant
 
 # ----------------------------------------------------------------- segments
 
-def segment_measures() -> list[Column | Quantile]:
+def segment_measures() -> list[Column | Measure]:
     return [
-        F.count("ClosePrice").alias("sales_count"),
+        Count("ClosePrice").alias("sales_count"),
         med("ClosePrice", 2).alias("median_close_price"),
         med("DaysOnMarket", 2).alias("median_dom"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
@@ -103,7 +103,7 @@ def monthly_price_vs_rate(sold: DataFrame) -> DataFrame:
         med("ListPrice", 2).alias("median_list_price"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
         mean("rate_30yr_fixed", 2).alias("avg_rate_30yr"),
-        F.count("ClosePrice").alias("sales_count"),
+        Count("ClosePrice").alias("sales_count"),
     ], [F.col("year_month")])
 
 
@@ -111,7 +111,7 @@ def monthly_dom_trends(sold: DataFrame) -> DataFrame:
     return grouped_report(sold, ["year_month"], [
         med("DaysOnMarket", 2).alias("median_dom"),
         mean("DaysOnMarket", 2).alias("mean_dom"),
-        F.count("DaysOnMarket").alias("count"),
+        Count("DaysOnMarket").alias("count"),
     ], [F.col("year_month")])
 
 
@@ -135,12 +135,12 @@ def monthly_absorption_rate(listings: DataFrame, sold: DataFrame) -> DataFrame:
     return inv.withColumn("absorption_rate", rnd(safe_ratio("sales_count", "new_listings"), 4))
 
 
-def _place_measures() -> list[Column | Quantile]:
+def _place_measures() -> list[Column | Measure]:
     return [
         med("ClosePrice", 2).alias("median_close_price"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
         med("DaysOnMarket", 2).alias("median_dom"),
-        F.count("ClosePrice").alias("sales_count"),
+        Count("ClosePrice").alias("sales_count"),
     ]
 
 
@@ -163,7 +163,7 @@ def price_per_sqft_monthly(sold: DataFrame) -> DataFrame:
     return grouped_report(sold, ["year_month"], [
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
         mean("price_per_sqft", 2).alias("mean_price_per_sqft"),
-        F.count("price_per_sqft").alias("count"),
+        Count("price_per_sqft").alias("count"),
     ], [F.col("year_month")])
 
 
@@ -171,13 +171,13 @@ def list_to_close_ratio_monthly(sold: DataFrame) -> DataFrame:
     return grouped_report(sold, ["year_month"], [
         mean("list_to_close_ratio", 4).alias("mean_list_to_close"),
         med("list_to_close_ratio", 4).alias("median_list_to_close"),
-        F.count("list_to_close_ratio").alias("count"),
+        Count("list_to_close_ratio").alias("count"),
     ], [F.col("year_month")])
 
 
 def top_cities_by_sales(sold: DataFrame, n: int = 100) -> DataFrame:
     return grouped_report(sold, ["City"], [
-        F.count("ClosePrice").alias("sales_count"),
+        Count("ClosePrice").alias("sales_count"),
         med("ClosePrice", 2).alias("median_close_price"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
         med("DaysOnMarket", 2).alias("median_dom"),
@@ -193,7 +193,7 @@ def market_summary(sold: DataFrame) -> DataFrame:
         median_of("ClosePrice").alias("median_close_price"),
         median_of("DaysOnMarket").alias("median_dom"),
         median_of("price_per_sqft").alias("median_price_per_sqft"),
-        exact_mean("rate_30yr_fixed", MEAN_DECIMALS["rate_30yr_fixed"]).alias("mean_rate"),
+        mean("rate_30yr_fixed").alias("mean_rate"),
     ])
 
 
@@ -226,13 +226,13 @@ def monthly_market_trends(sold_iqr: DataFrame) -> DataFrame:
         mean("close_to_original_list_ratio", 4).alias("mean_close_to_orig_list_ratio"),
         med("close_to_original_list_ratio", 4).alias("median_close_to_orig_list_ratio"),
         mean("rate_30yr_fixed", 4).alias("avg_rate_30yr_fixed"),
-        F.count("ClosePrice").alias("closed_sales_count"),
+        Count("ClosePrice").alias("closed_sales_count"),
     ], [F.col("year_month")])
 
 
 def monthly_new_listings(listings: DataFrame) -> DataFrame:
     return grouped_report(listings, ["year_month"], [
-        F.count("ListingKey").alias("new_listings_count"),
+        Count(F.when(F.col("ListingKey").isNotNull(), 1)).alias("new_listings_count"),
         med("ListPrice", 2).alias("median_list_price"),
     ], [F.col("year_month")])
 
@@ -253,10 +253,10 @@ def market_trends_combined(trends: DataFrame, new_listings: DataFrame) -> DataFr
             .orderBy("year_month"))
 
 
-def _seller_measures() -> list[Column | Quantile]:
+def _seller_measures() -> list[Column | Measure]:
     return [
-        F.count("ClosePrice").alias("units_sold"),
-        exact_sum("ClosePrice", MEAN_DECIMALS["ClosePrice"]).alias("total_sales_volume"),
+        Count("ClosePrice").alias("units_sold"),
+        Total("ClosePrice", decimals=MEAN_DECIMALS["ClosePrice"]).alias("total_sales_volume"),
         med("ClosePrice", 2).alias("median_close_price"),
         med("DaysOnMarket", 2).alias("median_dom"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
@@ -312,13 +312,13 @@ def zipcode_median_price(sold_iqr: DataFrame) -> DataFrame:
     return grouped_report(sold_iqr, ZIP_KEYS, [
         med("ClosePrice", 2).alias("median_close_price"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
-        F.count("ClosePrice").alias("homes_sold"),
+        Count("ClosePrice").alias("homes_sold"),
     ], [F.col(k) for k in ZIP_KEYS])
 
 
 def zipcode_homes_sold(sold_iqr: DataFrame) -> DataFrame:
     return grouped_report(sold_iqr, ZIP_KEYS, [
-        F.count("ClosePrice").alias("homes_sold"),
+        Count("ClosePrice").alias("homes_sold"),
         med("ClosePrice", 2).alias("median_close_price"),
         med("DaysOnMarket", 2).alias("median_dom"),
     ], [F.col(k) for k in ZIP_KEYS])
@@ -327,7 +327,7 @@ def zipcode_homes_sold(sold_iqr: DataFrame) -> DataFrame:
 def zipcode_heatmap(sold_iqr: DataFrame) -> DataFrame:
     return grouped_report(sold_iqr, ["PostalCode"], [
         med("ClosePrice", 2).alias("median_close_price"),
-        F.count("ClosePrice").alias("homes_sold"),
+        Count("ClosePrice").alias("homes_sold"),
     ], [F.col("PostalCode")])
 
 

@@ -23,12 +23,15 @@ from parcelworks.sources.tables import FILLED_MARKER, RESIDENTIAL, select_lines
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                   max_files_per_trigger: int = 4) -> DataFrame:
-    """Extract lines of the Parquet files in ``landing_dir``, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False)
-            .parquet(landing_dir))
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Extract lines of the Parquet files in ``landing_dir``, oldest file first.
+
+    A micro-batch takes all files that have arrived, unless ``max_files_per_trigger`` is given.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -39,7 +42,7 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 
 def start_selected_lines(spark: SparkSession, landing_dir: str, schema: StructType, sink_dir: str,
                          checkpoint_dir: str, exclude: str | None = FILLED_MARKER,
-                         property_type: str | None = RESIDENTIAL, max_files_per_trigger: int = 4,
+                         property_type: str | None = RESIDENTIAL, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Append the selected residential lines of each arriving file to ``sink_dir``."""
     lines = select_lines(landing_stream(spark, landing_dir, schema, max_files_per_trigger),
@@ -66,7 +69,7 @@ def _write_epoch(target_dir: str):
 
 def start_monthly_counts(spark: SparkSession, landing_dir: str, schema: StructType, date_col: str,
                          count_name: str, target_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 4, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Running count of selected lines per month of ``date_col`` ('NaT' when NULL)."""
     lines = select_lines(landing_stream(spark, landing_dir, schema, max_files_per_trigger))
     counts = (lines.groupBy(month_key(date_col).alias("year_month"))
