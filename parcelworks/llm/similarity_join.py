@@ -7,8 +7,8 @@ fragment on its own and summed per pair.
 Two sets can only be similar if they share a shingle among the first few of
 each in the global order. Documents that share such a shingle form a bucket.
 First, each bucket is compared with a few of its members, which joins most
-groups of copies; this repeats while it saves at least half of the remaining
-pairs. Then all pairs whose members are still in different groups are compared.
+groups of copies. The few that are left meet ever more members, and in the end
+all pairs whose members are still in different groups are compared.
 Links within a group couldn't change it, so none that matters is missed.
 """
 
@@ -30,7 +30,7 @@ from parcelworks.llm.tokens import slices
 SLOT_BITS = 20  # the frequency sketch has a million counters, whatever the corpus
 PIECES = 64
 FRAGMENTS = 4
-REPRESENTATIVES = 16  # members that the rest of a bucket is compared with at a time
+REPRESENTATIVES, GROWTH = 16, 8  # members that the rest of a bucket is compared with at first, and their growth per turn
 MAX_WORDS = 1_000_000
 
 
@@ -119,11 +119,12 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
             .where(f"100 * common >= {percent} * (na + nb - common)").select("a", "b"))
 
 
-def _pairs_left(placed: DataFrame) -> int:
-    """How many pairs of members of different components the buckets hold."""
+def _pairs_left(placed: DataFrame) -> tuple[int, int]:
+    """The size of the largest bucket, and how many pairs of members of different components all buckets hold."""
     parts = placed.groupBy("shingle", "component").agg(F.count("*").cast("decimal(19,0)").alias("n"))
     whole = parts.groupBy("shingle").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    return int(whole.agg(F.sum(F.expr("(all * all - within) / 2"))).first()[0] or 0)
+    largest, left = whole.agg(F.max("all"), F.sum(F.expr("(all * all - within) / 2"))).first()
+    return int(largest or 0), int(left or 0)
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
@@ -147,17 +148,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
     possible = (f"100 * least(na, nb) >= {percent} * greatest(na, nb) AND "
                 f"100 * least(na - pa, nb - pb) >= {percent} * (na + nb - least(na - pa, nb - pb))")
     links, placed, turn = None, members.withColumn("component", F.col("set_id")), 0
-    before, left = None, _pairs_left(placed)
+    representatives = REPRESENTATIVES
+    largest, left = _pairs_left(placed)
     while left:
         a = placed.select("shingle", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("pa"), F.col("component").alias("ca"))
-        compare_all = left <= members.count() or (before is not None and 2 * left > before)
+        compare_all = left <= members.count() or representatives >= largest
         if compare_all:
             b = a.toDF("shingle", "b", "nb", "pb", "cb")
             apart = "ca < cb"
         else:
             draw = F.xxhash64(F.lit(turn), "set_id")
             one = F.min(F.struct(draw.alias("draw"), "set_id", "n", "at", "component")).alias("one")
-            b = (placed.groupBy("shingle", F.pmod(draw, F.lit(REPRESENTATIVES)).alias("slot")).agg(one)
+            b = (placed.groupBy("shingle", F.pmod(draw, F.lit(representatives)).alias("slot")).agg(one)
                  .select("shingle", F.col("one.set_id").alias("b"), F.col("one.n").alias("nb"), F.col("one.at").alias("pb"), F.col("one.component").alias("cb")))
             apart = "ca != cb"
         pairs = a.join(b, "shingle").where(apart).where(possible)
@@ -172,7 +174,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
                   .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
         placed = materialize(placed.join(split, "shingle"), "split-buckets")
-        before, left, turn = left, _pairs_left(placed), turn + 1
+        largest, left = _pairs_left(placed)
+        representatives, turn = representatives * GROWTH, turn + 1
     if links is None:
         links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     groups = connected_components(links)
