@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelworks.llm.common import materialize
 from parcelworks.llm.tokens import slices
 
 DIMENSIONS = 4_096
@@ -61,11 +62,9 @@ class LanguageModel:
     family_machines: dict[str, np.ndarray] = field(default_factory=dict)
     pair_machines: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and a score from 0 to 1; ``und`` for a text without letters."""
-        if not self.families or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        x = np.append(text_features(text), 1.0)
+    def classify(self, features: np.ndarray) -> tuple[str, float]:
+        """The language of a text with these features, and the margin of the most doubtful step."""
+        x = np.append(features, 1.0)
         margins = {f: float(w @ x) for f, w in self.family_machines.items()}
         family = max(margins, key=margins.__getitem__) if margins else next(iter(self.families))
         languages = self.families[family]
@@ -79,33 +78,50 @@ class LanguageModel:
         doubts = [margins[family]] if margins else []
         if len(languages) > 1:
             doubts.append(sums[best] / (len(languages) - 1))
-        return best, float(1 / (1 + np.exp(-4 * min(doubts)))) if doubts else 1.0
+        return best, min(doubts, default=np.inf)
 
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language and a score from 0 to 1; ``und`` for a text without letters."""
+        if not self.families or not text or not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0
+        best, margin = self.classify(text_features(text))
+        return best, margin_score(margin)
 
-def fit_language_model(labelled: DataFrame, per_language: int = 500, seed: int = 0) -> LanguageModel:
-    """Learn from at most ``per_language`` texts of each ``lang``, chosen by a seeded hash of the text.
 
-    Rows without text or language are left out. The sample's bound keeps the
-    fit on one machine small, whatever the corpus.
+def margin_score(margin: float) -> float:
+    return float(1 / (1 + np.exp(-4 * margin)))
+
+
+def training_sample(labelled: DataFrame, per_language: int = 500, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Features and languages of at most ``per_language`` distinct texts of each ``lang``, chosen by a seeded hash of the text.
+
+    Rows without text or language are left out. Copies of a text count once, so
+    every language has a text in the sample. The sample's bound keeps the fit on
+    one machine small, whatever the corpus.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    distinct = materialize(labelled.select("lang", "draw").distinct(), "distinct-texts")
+    sizes = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel({})
+        return np.zeros((0, DIMENSIONS), "<f4"), np.zeros(0, str)
     # A first cut at random leaves about twice the wanted texts, so no task has to sort all texts of a language.
     shares = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, 2 * per_language / n))))
-    drawn = labelled.where(F.pmod("draw", F.lit(1_000_000_007)) < shares[F.col("lang")] * 1_000_000_007)
+    drawn = (distinct.where(F.pmod("draw", F.lit(1_000_000_007)) < shares[F.col("lang")] * 1_000_000_007)
+             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("n") <= per_language).drop("n"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [text_features(t).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["draw"], pa.array(vectors, pa.binary())], ["lang", "draw", "x"])
 
-    order = Window.partitionBy("lang").orderBy("draw", "x")
-    rows = (drawn.mapInArrow(features, "lang string, draw long, x binary")
-            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).orderBy("lang", "n").select("lang", "x").collect())
-    x = np.array([np.frombuffer(r["x"], "<f4") for r in rows])
-    lang = np.array([r["lang"] for r in rows])
+    # Few rows are drawn, so they're sent to the texts; copies merge before texts become features.
+    texts = labelled.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    rows = texts.select("lang", "text", "draw").mapInArrow(features, "lang string, draw long, x binary").orderBy("lang", "draw").select("lang", "x").collect()
+    return np.array([np.frombuffer(r["x"], "<f4") for r in rows]), np.array([r["lang"] for r in rows])
+
+
+def fit_sample(x: np.ndarray, lang: np.ndarray) -> LanguageModel:
+    """The machines learned from the features ``x`` of texts in the languages ``lang``."""
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
     families: dict[str, list[str]] = {}
     for one in sorted(set(lang.tolist())):
@@ -120,6 +136,11 @@ def fit_language_model(labelled: DataFrame, per_language: int = 500, seed: int =
     return model
 
 
+def fit_language_model(labelled: DataFrame, per_language: int = 500, seed: int = 0) -> LanguageModel:
+    """Learn from a sample of the texts of each ``lang``; see ``training_sample``."""
+    return fit_sample(*training_sample(labelled, per_language, seed))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
     """``row`` (the columns of ``keep``, default all), ``lang_pred`` and ``score``, from each whole ``text`` alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a machine per family and per pair within it

@@ -100,6 +100,13 @@ def test_language_of_unseen_texts(spark):
     assert language.LanguageModel({}).predict("text") == ("und", 0.0)
 
 
+def test_much_copied_texts_are_learned(spark):
+    rows = spark.range(3_000).select(F.lit("de").alias("lang"), F.lit("das haus am fluss").alias("text"))
+    rows = rows.union(spark.range(30).select(F.lit("en"), F.concat(F.lit("the house by the river "), F.col("id").cast("string"))))
+    _, lang = language.training_sample(rows, per_language=5)
+    assert lang.tolist() == ["de"] + ["en"] * 5
+
+
 def test_similarity_join_matches_brute_force(spark):
     draw = random.Random(3)
     texts = []
