@@ -154,3 +154,35 @@ def with_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None
 
     kind = docs.select(row).schema["row"].dataType.simpleString()
     return docs.select(row, F.col("text").alias("read_text")).mapInArrow(predict, f"row {kind}, lang_pred string, score double")
+
+
+def least_scores(x: np.ndarray, lang: np.ndarray, share: float = 0.01) -> dict[str, float]:
+    """The score that all but ``share`` of each language's held-out texts reach; every fifth text is held out."""
+    held_out = np.zeros(len(lang), bool)
+    for one in set(lang.tolist()):
+        held_out[np.flatnonzero(lang == one)[4::5]] = True
+    if not held_out.any():
+        return {}
+    model, scores = fit_sample(x[~held_out], lang[~held_out]), {}
+    for features, one in zip(x[held_out], lang[held_out].tolist()):
+        found, margin = model.classify(features)
+        if found == one:
+            scores.setdefault(one, []).append(margin_score(margin))
+    return {one: float(np.quantile(found, share)) for one, found in scores.items()}
+
+
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is recognizably in one of the languages that ``lang`` names.
+
+    A text must score as high as held-out texts of its language do, which texts
+    in other languages and strings of random letters don't. A language with too
+    few texts to hold any out has the lowest limit of the others. With fewer than
+    two languages there is nothing to tell apart, and all texts with letters stay.
+    """
+    x, lang = training_sample(docs)
+    if len(set(lang.tolist())) < 2:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model, least = fit_sample(x, lang), least_scores(x, lang)
+    lowest = min(least.values(), default=0.0)
+    limits = F.create_map(*(F.lit(v) for members in model.families.values() for one in members for v in (one, least.get(one, lowest))))
+    return with_language(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= limits[F.col("lang_pred")])).select("row.*")

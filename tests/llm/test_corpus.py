@@ -100,6 +100,18 @@ def test_language_of_unseen_texts(spark):
     assert language.LanguageModel({}).predict("text") == ("und", 0.0)
 
 
+def test_only_known_languages_stay(spark):
+    # Sentences and strings of letters made up for the test.
+    words = {"en": "the house is near river and we walk there with dog every morning before sun rises over hills".split(),
+             "de": "das haus ist nahe dem fluss und wir gehen dorthin mit hund jeden morgen bevor die sonne aufgeht".split()}
+    rows = [(lang, " ".join(random.Random(i).choices(known, k=60))) for lang, known in words.items() for i in range(60)]
+    odd = [(None, made_up_text(5, 60)), (None, "дом стоит у реки и мы ходим туда с собакой " * 6), ("en", "12 34!"), ("en", None)]
+    kept = language.in_known_languages(spark.createDataFrame([*rows, *odd], "lang string, text string")).collect()
+    assert len(kept) >= 0.95 * len(rows) and not {r["text"] for r in kept} & {text for _, text in odd}
+    unlabelled = spark.createDataFrame([(None, text) for _, text in [*rows, *odd]], "lang string, text string")
+    assert language.in_known_languages(unlabelled).count() == len(rows) + 2
+
+
 def test_much_copied_texts_are_learned(spark):
     rows = spark.range(3_000).select(F.lit("de").alias("lang"), F.lit("das haus am fluss").alias("text"))
     rows = rows.union(spark.range(30).select(F.lit("en"), F.concat(F.lit("the house by the river "), F.col("id").cast("string"))))
