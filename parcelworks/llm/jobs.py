@@ -13,8 +13,9 @@ from parcelworks.plans.stages import new_run_folder
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), read_tokenizer())
+    """The place of every piece of every document in sequences of 2048 tokens, and the checksum of its ids."""
+    packed = packing.pack_documents(table(spark, data_dir, "documents"), read_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,10 +144,12 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000, given_up: f
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Pack the token ids of all ``docs`` into sequences; one row per piece, with a checksum of its ids.
+    """Pack the token ids of all ``docs`` into sequences; one row per piece, with its ids.
 
     Only ``doc_id`` and ``text`` are read. See ``token_pieces`` for the pieces
-    and ``pack`` for the places; the ids themselves are those of ``token_pieces``.
+    and ``pack`` for the places. The ids stay behind while places are sought;
+    written piece numbers bring both together.
     """
-    pieces = token_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, capacity)
+    pieces = materialize(token_pieces(docs, tokenizer, capacity).withColumn("piece_no", F.monotonically_increasing_id()), "token-pieces")
+    places = pack(pieces.select("piece_no", "length"), capacity).select("piece_no", "sequence_id", "offset")
+    return pieces.join(places, "piece_no").drop("piece_no")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm import (language, licenses, packing, pieces, quality_rules, sharding, similarity_join, token_files,
                              vector_search, web_archive)
-from parcelworks.llm.tokens import read_tokenizer
+from parcelworks.llm.tokens import read_tokenizer, with_token_ids
 from parcelworks.plans.stages import new_run_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
@@ -45,6 +45,11 @@ def test_packing_keeps_every_token_once(docs):
             assert offset == end
             end += length
         assert end <= 256
+    by_document = {}
+    for r in sorted(rows, key=lambda r: r["piece"]):
+        by_document.setdefault(r["doc_id"], []).append(bytes(r["ids"]))
+    texts = {r["doc_id"]: bytes(r["ids"]) for r in with_token_ids(docs, read_tokenizer()).collect()}
+    assert {doc_id: b"".join(ids) for doc_id, ids in by_document.items()} == texts | {7: 2 * texts[7]}  # document 7 is there twice
     assert packing.pack_documents(docs.limit(0), read_tokenizer()).count() == 0
 
 
