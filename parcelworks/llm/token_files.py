@@ -154,7 +154,7 @@ def document_starts(tokens: DataFrame) -> DataFrame:
     ``tokens`` has rows of ``read_token_files``; the files' totals, one row per
     file, are summed up in the order in which the files were written.
     """
-    part, number = (F.regexp_extract("file", p, 1).cast("long") for p in (r"^part-(\d+)", r"-c(\d+)"))
+    part, number = (F.regexp_extract("file", p, 1).cast("long") for p in (r"^part-(\d+)", r"-c(\d+)\.[^-]*$"))
     before = Window.orderBy(part, number).rowsBetween(Window.unboundedPreceding, -1)
     files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     files = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))

@@ -60,6 +60,14 @@ def test_token_files_read_single_tokens():
     assert file.read(600, 1_700).tolist() == ids[600:1_700].tolist()
 
 
+def test_starts_follow_the_order_of_files(spark):
+    # File names made up for the test; a part of their random middle looks like a file number.
+    names = [f"part-0000{part}-6b1f0a52-77aa-c1d2-c345-0123456789ab-c00{n}.txt" for part in range(2) for n in range(4)]
+    rows = [(name, i, 0, 10 ** i) for i, name in enumerate(names)]
+    starts = token_files.document_starts(spark.createDataFrame(rows[::-1], "file string, doc_id long, start long, n_tokens long")).collect()
+    assert {r["doc_id"]: r["start"] for r in starts} == {i: sum(10 ** j for j in range(i)) for i in range(8)}
+
+
 def test_text_counts():
     text = "a b c a b c\n#x y\n#x y\n\n"
     assert quality_rules.count_text(text) == (10, 12, 2, 1, 6, 0, 3)
