@@ -189,10 +189,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the first row of each group stays, and rows without words stay.
 
-    ``docs`` is read more than once, so it should come from files.
+    The numbered rows are written once, as numbers given anew by another read
+    could differ.
     """
-    row_no = F.monotonically_increasing_id()
-    columns = docs.columns
-    numbered = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "text", row_no.alias("row_no"))
-    extra = materialize(similar_groups(numbered, "row_no", width, percent).where("row_no != component_id").select("row_no"), "near-duplicates")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    numbered = materialize(docs.select(row, F.monotonically_increasing_id().alias("row_no")), "numbered-rows")
+    groups = similar_groups(numbered.select("row_no", "row.text"), "row_no", width, percent)
+    extra = materialize(groups.where("row_no != component_id").select("row_no"), "near-duplicates")
     return numbered.join(extra, "row_no", "left_anti").select("row.*")

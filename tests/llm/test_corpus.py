@@ -155,6 +155,24 @@ def test_similarity_join_matches_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_row_per_group_stays_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    texts = [made_up_text(i % 12, 40) for i in range(16)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(str(tmp_path / "docs"))
+    find_groups = similarity_join.similar_groups
+
+    def with_other_splits(*args):
+        found = similarity_join.materialize(find_groups(*args), "test-groups")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4194304")  # a file per task instead of several
+        return found
+
+    monkeypatch.setattr(similarity_join, "similar_groups", with_other_splits)
+    try:
+        kept = [r["text"] for r in similarity_join.one_per_group(spark.read.parquet(str(tmp_path / "docs"))).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(kept) == sorted(set(texts))
+
+
 def test_shards_hold_the_mixture(spark):
     rows = spark.range(1_003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 > 0, "cold").alias("source"), F.lit("old").alias("shard"))
     got = sharding.interleaved_shards(rows, 8, ["doc_id"], slice_rows=100).toPandas()
