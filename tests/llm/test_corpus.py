@@ -80,6 +80,17 @@ def test_quality_keeps_columns_and_clean_texts(docs):
     assert quality_rules.good_documents(docs.limit(0)).count() == 0
 
 
+def test_junk_of_a_large_source_goes(spark):
+    # Texts made up for the test: 30% of one source and 70% of another have a symbol after each word.
+    def rows(source, n, junk):
+        return [(source, i < junk, made_up_text(i, 60).replace(" ", " # " if i < junk else " ")) for i in range(n)]
+
+    for sources in ([rows("hot", 600, 180)], [rows("hot", 600, 420), rows("calm", 150, 0), rows("small", 20, 0)]):
+        texts = spark.createDataFrame([r for source in sources for r in source], "source string, junk boolean, text string").withColumn("lang", F.lit("en"))
+        kept = quality_rules.good_documents(texts)
+        assert kept.where("junk").count() == 0 and kept.count() == texts.where("NOT junk").count()
+
+
 def test_archives_round_trip(spark):
     long = "<p>\r\n\r\n" + "é" * 1_000
     pages = spark.createDataFrame([(1, "http://a.test/x?y", long), (2, None, long), (3, "http://a.test", None), (3, "http://a.test", "short"), (4, "u v", "short")],
