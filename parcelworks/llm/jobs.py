@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.llm import (language, licenses, packing, pieces, quality_rules, sharding, similarity_join,
-                             token_files, vector_search, web_archive)
+                             token_files, toxicity, vector_search, web_archive)
 from parcelworks.llm.common import materialize, table
 from parcelworks.llm.tokens import read_tokenizer
 from parcelworks.plans.stages import new_run_folder
@@ -81,3 +81,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = pieces.piece_table(spark)
     encoded = materialize(pieces.encode(table(spark, data_dir, "documents"), vocabulary), "piece-ids")
     return pieces.decode(encoded, vocabulary).select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is; a fifth of the documents, chosen by id, is held out of the training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = toxicity.fit_toxicity_model(docs.where("NOT held_out"), table(spark, data_dir, "labels"))
+    return toxicity.with_toxicity(docs, model, keep=["doc_id", "held_out"]).select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
