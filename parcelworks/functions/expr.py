@@ -92,7 +92,7 @@ def exact_mean(c: str | Column, decimals: int) -> Column:
 def numeric_text(c: str | Column) -> Column:
     """Parse trimmed text that is a plain decimal number; anything else is NULL."""
     t = F.trim(col_of(c))
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
 
 
 def strict_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:

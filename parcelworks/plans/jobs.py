@@ -514,13 +514,18 @@ def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.report_counts("dashboard_tables", p.DASHBOARD_TABLES)
 
 
+def written_reports(p) -> DataFrame:
+    """One row per report table of a finished pipeline, with its row count."""
+    return (p.report_counts("flag_and_segment", SEGMENT_TABLES)
+            .unionByName(p.report_counts("market_analysis", p.MARKET_TABLES))
+            .unionByName(p.report_counts("dashboard_tables", p.DASHBOARD_TABLES)))
+
+
 def refresh_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stage in dependency order; rerun with the same ``out_dir`` to resume."""
     p = _pipeline(spark, data_dir, "refresh", out_dir)
     p.run_all()
-    return (p.report_counts("flag_and_segment", SEGMENT_TABLES)
-            .unionByName(p.report_counts("market_analysis", p.MARKET_TABLES))
-            .unionByName(p.report_counts("dashboard_tables", p.DASHBOARD_TABLES)))
+    return written_reports(p)
 
 
 def export_flagged_sold(spark: SparkSession, data_dir: str) -> DataFrame:

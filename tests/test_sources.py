@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from parcelworks.sources import csv_extracts, rates
 from parcelworks.sources.tables import file_manifest
 
@@ -68,3 +70,24 @@ def test_rate_csv_binds_by_position_and_drops_missing_weeks(spark, tmp_path):
         (dt.date(2024, 1, 4), 6.62), (dt.date(2024, 1, 18), 6.6), (dt.date(2024, 1, 25), 6.69)]
     monthly = rates.monthly_rates(weekly).collect()
     assert [(r["year_month"], r["rate_30yr_fixed"]) for r in monthly] == [("2024-01", 6.6367)]
+
+
+def test_row_numbers_survive_line_breaks_and_splits(spark, tmp_path):
+    """Made-up remarks with line breaks and quotes, read in splits much shorter than some records."""
+    texts = ["plain", 'say ""hi""', "two\nlines", "win\r\ndows", "\n\n", " ", " NA ", "NA", "x" * 300 + "\n" + "y" * 300] * 4
+    lines = "".join(f'{i},"{t}"\r\n' for i, t in enumerate(texts, 1))
+    _write(tmp_path / "SoldExtract202401.csv", "ListingKey,PublicRemarks\r\n" + lines)
+    _write(tmp_path / "SoldExtract202402.csv", "PublicRemarks,ListingKey\nlast without a line end,1")
+    _write(tmp_path / "SoldExtract202402_Filled.csv", "PublicRemarks,ListingKey\nx,1\n")
+    expected = {("SoldExtract202401.csv", i, str(i), None if t == "NA" else t.replace('""', '"')) for i, t in enumerate(texts, 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("70", before):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = csv_extracts.load_extracts(spark, str(tmp_path), "SoldExtract").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        found = {(r["source_file"], r["row_no"], r["ListingKey"], r["PublicRemarks"]) for r in rows}
+        assert found == expected | {("SoldExtract202402.csv", 1, "1", "last without a line end")}
+    with pytest.raises(ValueError):
+        csv_extracts.load_extracts(spark, str(tmp_path), "ListingExtract")
