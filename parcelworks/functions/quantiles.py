@@ -30,6 +30,8 @@ class Measure:
     column: str | Column
     digits: int | None = None
     name: str | None = None
+    is_text = False  # of the column's values
+    order = None     # what decides which value comes first, for measures that ask
 
     def alias(self, name: str) -> Measure:
         return replace(self, name=name)
@@ -38,8 +40,8 @@ class Measure:
         """The measure from values and their counts; both are NULL for other columns' rows."""
         raise NotImplementedError
 
-    def result(self, value: Column, n: Column) -> Column:
-        out = self.of_counts(value, n)
+    def result(self, value: Column, n: Column, first: Column | None = None) -> Column:
+        out = self.of_counts(value, n) if self.order is None else self.of_first(value, first)
         return (out if self.digits is None else rnd(out, self.digits)).alias(self.name)
 
 
@@ -72,28 +74,69 @@ class Highest(Measure):
         return F.max(value)
 
 
-@dataclass
-class Total(Measure):
-    """Sum of values with at most ``decimals`` fractional digits, in any order the same; 0 without values."""
+# Sums are taken of decimals with this many fractional digits, more than any measure
+# is stated with, so they are exact and don't depend on the order of the rows.
+SUM_DIGITS = 12
+
 
-    decimals: int = 2
+def _exact_sum(value: Column, n: Column) -> Column:
+    return F.sum(value.cast(f"decimal(27,{SUM_DIGITS})") * n.cast("decimal(10,0)"))
+
+
+class Total(Measure):
+    """Sum of the values; 0 without any."""
 
     def of_counts(self, value: Column, n: Column) -> Column:
-        total = F.sum(value.cast(f"decimal(22,{self.decimals})") * n.cast("decimal(15,0)"))
-        return F.coalesce(total.cast("double"), F.lit(0.0))
+        return F.coalesce(_exact_sum(value, n).cast("double"), F.lit(0.0))
 
 
-@dataclass
 class Mean(Measure):
-    """Mean of values with at most ``decimals`` fractional digits, in any order the same."""
+    def of_counts(self, value: Column, n: Column) -> Column:
+        rows = F.sum(F.when(value.isNotNull(), n))
+        return (_exact_sum(value, n) / rows.cast("decimal(18,0)")).cast("double")
 
-    decimals: int = 2
+
+class Distinct(Measure):
+    """How many different texts there are."""
+
+    is_text = True
 
     def of_counts(self, value: Column, n: Column) -> Column:
-        scaled = F.rint(value * F.lit(float(10**self.decimals))).cast("decimal(22,0)")
-        total = F.sum(scaled * n.cast("decimal(15,0)")).cast("decimal(20,0)")
-        rows = F.sum(F.when(value.isNotNull(), n))
-        return (total / (rows * F.lit(10**self.decimals)).cast("decimal(18,0)")).cast("double")
+        return F.count(value)
+
+
+class MostFrequent(Measure):
+    """The text that occurs most often; ties go to the smaller one in binary order."""
+
+    is_text = True
+
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.min(F.when(value.isNotNull(), F.struct((-n).alias("n"), value.alias("value"))))["value"]
+
+
+class FirstText(Distinct):
+    """The smallest text in binary order."""
+
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.min(value)
+
+
+class LastText(Distinct):
+    """The greatest text in binary order."""
+
+    def of_counts(self, value: Column, n: Column) -> Column:
+        return F.max(value)
+
+
+@dataclass
+class First(Measure):
+    """The first text that isn't NULL in the order of the column ``order``, which the measures of a report share."""
+
+    order: Column | None = None
+    is_text = True
+
+    def of_first(self, value: Column, first: Column) -> Column:
+        return F.min_by(value, F.when(value.isNotNull(), first))
 
 
 def median_of(c: str | Column, digits: int | None = None) -> Quantile:
@@ -102,17 +145,32 @@ def median_of(c: str | Column, digits: int | None = None) -> Quantile:
 
 def exact_quantiles(df: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
     """One row per key group with one column per measure, from one read of ``df``."""
-    columns: dict[str, Column] = {}
+    columns: dict[tuple, Column] = {}
     of: list[int] = []
     for i, m in enumerate(measures):
-        label = m.column if isinstance(m.column, str) else f"\0{i}"
-        columns.setdefault(label, F.col(label) if isinstance(m.column, str) else m.column)
+        label = (m.column if isinstance(m.column, str) else i, m.is_text)
+        columns.setdefault(label, F.col(m.column) if isinstance(m.column, str) else m.column)
         of.append(list(columns).index(label))
-    pairs = df.select(*[F.col(k) for k in keys], F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_m"), c.cast("double").alias("_v")) for i, c in enumerate(columns.values())])))
-    counts = pairs.groupBy(*keys, "_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    texts = any(m.is_text for m in measures)
+    order = next((m.order for m in measures if m.order is not None), None)
+
+    def entry(i: int, c: Column, is_text: bool) -> Column:
+        fields = [F.lit(i).alias("_m"), (F.lit(None) if is_text else c).cast("double").alias("_v")]
+        if texts:
+            fields.append((c if is_text else F.lit(None)).cast("string").alias("_t"))
+        if order is not None:
+            fields.append(F.when(F.lit(is_text), order).alias("_o"))
+        return F.struct(*fields)
+
+    pairs = df.select(*[F.col(k) for k in keys], F.inline(F.array(*[entry(i, c, label[1]) for i, (label, c) in enumerate(columns.items())])))
+    first = [F.min("_o").alias("_o")] if order is not None else []
+    counts = pairs.groupBy(*keys, "_m", "_v", *(["_t"] if texts else [])).agg(F.count(F.lit(1)).alias("_n"), *first)
+
+    def own(i: int, c: str) -> Column:
+        return F.when(F.col("_m") == i, F.col(c))
+
     return counts.groupBy(*keys).agg(*[
-        m.result(F.when(F.col("_m") == i, F.col("_v")), F.when(F.col("_m") == i, F.col("_n"))) for i, m in zip(of, measures)])
+        m.result(own(i, "_t" if m.is_text else "_v"), own(i, "_n"), own(i, "_o") if m.order is not None else None) for i, m in zip(of, measures)])
 
 
 def with_quantiles(df: DataFrame, keys: list[str], measures: list[Column | Measure]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import any_of, flag, rnd
-from parcelworks.functions.quantiles import Quantile, exact_quantiles, median_of, with_quantiles
+from parcelworks.functions.quantiles import Count, Quantile, exact_quantiles, median_of, with_quantiles
 
 # Fields checked for outliers, in report order.
 OUTLIER_FIELDS = ["ClosePrice", "LivingArea", "DaysOnMarket", "price_per_sqft", "list_to_close_ratio"]
@@ -95,7 +95,7 @@ def outlier_impact(flagged: DataFrame, fields: list[str] | None = None) -> DataF
     """Rows and each field's median before and after removing outliers, in one scan."""
     fields = [f for f in (fields or OUTLIER_FIELDS) if f in flagged.columns]
     kept = ~F.col("any_outlier_flag")
-    aggs = [F.count(F.lit(1)).alias("_before"), F.count_if(kept).alias("_after")]
+    aggs = [Count(F.lit(1)).alias("_before"), Count(F.when(kept, 1)).alias("_after")]
     for i, f in enumerate(fields):
         aggs.append(median_of(f).alias(f"_mb{i}"))
         aggs.append(median_of(F.when(kept, F.col(f))).alias(f"_ma{i}"))

@@ -3,13 +3,16 @@
 The model is a set of group medians, which Spark learns with ordinary
 aggregations and applies with joins:
 
-* the close-to-list ratio (close price over list price) by city, falling back
-  to county and then to the whole training set when a group has too few sales;
-  a sale with a list price is estimated as list price times that ratio;
-* price per square foot by city (then county, then overall) for a sale
-  without a list price but with a living area;
+* the close-to-list ratio (close price over list price) by city; a sale with a
+  list price is estimated as list price times that ratio;
+* price per square foot by city for a sale without a list price but with a
+  living area;
 * the overall median close price for a sale with neither.
 
+A city's median counts as much as its number of sales, against that of its
+county, and a county's against that of all sales. So a city with few sales leans on
+its county without a limit at which that would switch.
+
 Medians are exact and robust to the outliers that survive cleaning. The group
 tables have one row per city or county, and the joins are left to Spark and
 AQE, which broadcasts them at runtime when they are small.
@@ -17,29 +20,31 @@ AQE, which broadcasts them at runtime when they are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import safe_ratio
-from parcelworks.functions.quantiles import median_of, with_quantiles
+from parcelworks.functions.quantiles import Count, median_of, with_quantiles
 
-# Fewest training sales a city or county needs before its own median is used.
-MIN_GROUP_SALES = 20
+# As many sales as the median of the larger area counts for.
+PRIOR_SALES = 20
 # First close date of the held-out period.
 DEFAULT_SPLIT_DATE = "2026-07-01"
 
 
 def _group_medians(train: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Median close/list ratio and price per square foot of each group, each
-    kept only where the group has enough training sales for it."""
+    """Median close/list ratio and price per square foot of each group, and of how many sales."""
     ratio = safe_ratio("ClosePrice", "ListPrice")
     ppsf = safe_ratio("ClosePrice", "LivingArea")
-    enough = F.lit(MIN_GROUP_SALES)
-    stats = with_quantiles(train.where(F.col(key).isNotNull()), [key], [
-        F.count(ratio).alias("_nr"), F.count(ppsf).alias("_np"),
-        median_of(ratio).alias("_mr"), median_of(ppsf).alias("_mp")])
-    return stats.select(key, F.when(F.col("_nr") >= enough, F.col("_mr")).alias(f"ratio_{prefix}"),
-                        F.when(F.col("_np") >= enough, F.col("_mp")).alias(f"ppsf_{prefix}"))
+    return with_quantiles(train.where(F.col(key).isNotNull()), [key], [
+        Count(ratio).alias(f"ratio_{prefix}_n"), Count(ppsf).alias(f"ppsf_{prefix}_n"),
+        median_of(ratio).alias(f"ratio_{prefix}"), median_of(ppsf).alias(f"ppsf_{prefix}")])
+
+
+def _weighed(median: str, larger: Column) -> Column:
+    """A group's median, drawn towards that of the larger area the more the fewer sales it has."""
+    n = F.coalesce(f"{median}_n", F.lit(0))
+    return (n * F.coalesce(median, F.lit(0.0)) + PRIOR_SALES * larger) / (n + PRIOR_SALES)
 
 
 def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
@@ -59,8 +64,8 @@ def predict_prices(model: dict[str, DataFrame], sales: DataFrame) -> DataFrame:
     """Add ``predicted_close_price`` (always > 0 for a valid sale)."""
     out = sales.join(model["city"], "City", "left").join(model["county"], "CountyOrParish", "left")
     overall = model["overall"].select(F.struct("*").alias("o")).scalar()
-    ratio = F.coalesce("ratio_city", "ratio_county", overall["ratio_all"])
-    ppsf = F.coalesce("ppsf_city", "ppsf_county", overall["ppsf_all"])
+    ratio = _weighed("ratio_city", _weighed("ratio_county", overall["ratio_all"]))
+    ppsf = _weighed("ppsf_city", _weighed("ppsf_county", overall["ppsf_all"]))
     by_list = F.when(F.col("ListPrice") > 0, F.col("ListPrice") * ratio)
     by_area = F.when(F.col("LivingArea") > 0, F.col("LivingArea") * ppsf)
     pred = F.coalesce(by_list, by_area, overall["price_all"])

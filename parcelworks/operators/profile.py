@@ -51,7 +51,6 @@ def high_missing_columns(report: DataFrame, threshold: float = HIGH_MISSING_THRE
 def numeric_summary(df: DataFrame, cols: list[str], table_name: str) -> DataFrame:
     """count, min, p25, median, mean, p75, max per column, exact and unrounded."""
     from parcelworks.functions.quantiles import Count, Highest, Lowest, Mean, Quantile, with_quantiles
-    from parcelworks.operators.reports import MEAN_DECIMALS
 
     cols = [c for c in cols if c in df.columns]
     aggs = []
@@ -59,7 +58,7 @@ def numeric_summary(df: DataFrame, cols: list[str], table_name: str) -> DataFram
         aggs += [Count(c).alias(f"_n{i}"), Lowest(c).alias(f"_lo{i}"),
                  Highest(c).alias(f"_hi{i}"),
                  Quantile(c, percentages=[0.25, 0.5, 0.75]).alias(f"_q{i}"),
-                 Mean(c, decimals=MEAN_DECIMALS.get(c, 2)).alias(f"_m{i}")]
+                 Mean(c).alias(f"_m{i}")]
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"),
                         F.col(f"_lo{i}").alias("min"), F.col(f"_q{i}")[0].alias("p25"),
                         F.col(f"_q{i}")[1].alias("median"), F.col(f"_m{i}").alias("mean"),
@@ -72,12 +71,11 @@ def numeric_summary(df: DataFrame, cols: list[str], table_name: str) -> DataFram
 def feature_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Non-NULL count, exact median, mean, min and max of derived features."""
     from parcelworks.functions.quantiles import Count, Highest, Lowest, Mean, median_of, with_quantiles
-    from parcelworks.operators.reports import MEAN_DECIMALS
 
     aggs = []
     for i, c in enumerate(cols):
         aggs += [Count(c).alias(f"_n{i}"), median_of(c).alias(f"_md{i}"),
-                 Mean(c, decimals=MEAN_DECIMALS.get(c, 2)).alias(f"_m{i}"),
+                 Mean(c).alias(f"_m{i}"),
                  Lowest(c).alias(f"_lo{i}"), Highest(c).alias(f"_hi{i}")]
     entries = [F.struct(F.lit(c).alias("feature"), F.col(f"_n{i}").alias("non_null_count"),
                         F.col(f"_md{i}").alias("median"), F.col(f"_m{i}").alias("mean"),

@@ -15,15 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import rnd, safe_ratio
-from parcelworks.functions.quantiles import Count, Mean, Measure, Quantile, Total, median_of, with_quantiles
-
-# Fractional digits the inputs of a mean carry (prices in cents, ratios at 4 dp).
-MEAN_DECIMALS = {
-    "ClosePrice": 2, "ListPrice": 2, "OriginalListPrice": 2, "DaysOnMarket": 2,
-    "price_per_sqft": 2, "list_to_close_ratio": 4, "close_to_original_list_ratio": 4,
-    "rate_30yr_fixed": 4,
-}
-
+from parcelworks.functions.quantiles import (Count, Distinct, First, FirstText, LastText, Mean, Measure, MostFrequent, Quantile, Total,
+                                             median_of, with_quantiles)
 
 def med(c: str, digits: int) -> Quantile:
     """Exact median of ``c`` rounded to ``digits`` (see ``functions.quantiles``)."""
@@ -31,7 +24,7 @@ def med(c: str, digits: int) -> Quantile:
 
 
 def mean(c: str, digits: int | None = None) -> Mean:
-    return Mean(c, digits, decimals=MEAN_DECIMALS.get(c, 6))
+    return Mean(c, digits)
 
 
 def grouped_report(df: DataFrame, keys: list[str], measures: list[Column | Measure],
@@ -188,8 +181,8 @@ def top_cities_by_sales(sold: DataFrame, n: int = 100) -> DataFrame:
 def market_summary(sold: DataFrame) -> DataFrame:
     """One-row headline; the unknown month sorts last as text."""
     return with_quantiles(sold, [], [
-        F.min("year_month").alias("first_month"),
-        F.max("year_month").alias("last_month"),
+        FirstText("year_month").alias("first_month"),
+        LastText("year_month").alias("last_month"),
         median_of("ClosePrice").alias("median_close_price"),
         median_of("DaysOnMarket").alias("median_dom"),
         median_of("price_per_sqft").alias("median_price_per_sqft"),
@@ -256,7 +249,7 @@ def market_trends_combined(trends: DataFrame, new_listings: DataFrame) -> DataFr
 def _seller_measures() -> list[Column | Measure]:
     return [
         Count("ClosePrice").alias("units_sold"),
-        Total("ClosePrice", decimals=MEAN_DECIMALS["ClosePrice"]).alias("total_sales_volume"),
+        Total("ClosePrice").alias("total_sales_volume"),
         med("ClosePrice", 2).alias("median_close_price"),
         med("DaysOnMarket", 2).alias("median_dom"),
         med("price_per_sqft", 2).alias("median_price_per_sqft"),
@@ -264,12 +257,11 @@ def _seller_measures() -> list[Column | Measure]:
     ]
 
 
-def first_in_row_order(c: str) -> Column:
+def first_in_row_order(c: str) -> First:
     """First non-NULL value of ``c`` in row order: rows with both coordinates
     first, then by source file and line."""
-    order = F.struct((F.col("Latitude").isNull() | F.col("Longitude").isNull()).alias("no_coords"),
-                     F.col("source_file"), F.col("line_no"))
-    return F.min_by(c, F.when(F.col(c).isNotNull(), order))
+    return First(c, order=F.struct((F.col("Latitude").isNull() | F.col("Longitude").isNull()).alias("no_coords"),
+                                   F.col("source_file"), F.col("line_no")))
 
 
 AGENT_KEYS = ["ListAgentFullName", "ListAgentEmail"]
@@ -278,14 +270,14 @@ AGENT_KEYS = ["ListAgentFullName", "ListAgentEmail"]
 def agent_ranking(sold_iqr: DataFrame, by: str = "total_sales_volume", n: int = 100) -> DataFrame:
     measures = _seller_measures() + [
         first_in_row_order("ListOfficeName").alias("office_name"),
-        F.mode("CountyOrParish", True).alias("county"),
-        F.mode("City", True).alias("city"),
+        MostFrequent("CountyOrParish").alias("county"),
+        MostFrequent("City").alias("city"),
     ]
     return grouped_report(sold_iqr, AGENT_KEYS, measures, [F.col(by).desc()], n)
 
 
 def office_ranking(sold_iqr: DataFrame, by: str = "total_sales_volume", n: int = 100) -> DataFrame:
-    measures = _seller_measures() + [F.count_distinct("ListAgentFullName").alias("unique_agents")]
+    measures = _seller_measures() + [Distinct("ListAgentFullName").alias("unique_agents")]
     return grouped_report(sold_iqr, ["ListOfficeName"], measures, [F.col(by).desc()], n)
 
 

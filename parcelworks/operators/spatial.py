@@ -2,16 +2,18 @@
 
 Spark has no spatial predicate, so the join is built from DataFrame pieces:
 
-1. Every ring of every district is cut into edges, and each edge is assigned
-   to the horizontal latitude bands its y-range touches.
-2. The edges of one band are gathered into one row (an array). The table's
-   size depends only on the boundary layer, never on the facts, and an upper
-   bound of it is computed from the rings before it is built.
-3. Each fact row is joined to the row of its own band (an equi-join, many to
-   one). With the table broadcast the facts are never shuffled.
-4. Higher-order functions cast a ray towards +x: a point is inside a part when
-   it crosses that part's edges an odd number of times (which also handles
-   holes) and lies on none of them. A point on an edge or vertex is not inside.
+1. Every ring of every district is cut into edges, which are laid on a grid of
+   square cells.
+2. A cell that no edge of a district part touches lies wholly inside or outside
+   it. Cells inside carry the district's id. Cells on the border carry the edges
+   that the part has in their row of the grid.
+3. Each fact row is joined to its own cell (an equi-join, many to one). The
+   grid's size depends only on the boundary layer and is counted before it is
+   built. If it is broadcast, the facts are never shuffled.
+4. Most points need no further test. For those in border cells, higher-order
+   functions cast a ray towards +x: a point is inside a part when it crosses that
+   part's edges an odd number of times (which also handles holes) and lies on none
+   of them. A point on an edge or vertex is not inside.
 5. ``explode_outer`` of the matching district ids yields one row per
    containing district, and one row with NULL for a point without a match or
    coordinates; names come from a broadcast of the district list.
@@ -22,12 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Latitude band height in degrees. Smaller bands mean fewer candidate edges per
-# point but more copies of long edges.
-DEFAULT_BAND_HEIGHT = 0.01
-# Largest band/edge count the index may have and still be broadcast; beyond it
-# the join falls back to a shuffle join on the band key.
-MAX_BROADCAST_EDGES = 5_000_000
+# Edge of a grid cell in degrees. Smaller cells leave fewer points to test but
+# make a larger grid.
+DEFAULT_CELL = 0.05
+# Most entries (cells, and edges in border cells) the grid may have and still be
+# broadcast; beyond it the join shuffles both sides on the cell.
+MAX_BROADCAST_ENTRIES = 5_000_000
 
 
 def district_edges(districts: DataFrame) -> DataFrame:
@@ -49,31 +51,38 @@ def district_edges(districts: DataFrame) -> DataFrame:
     return rings.select("feature_id", "part", F.inline(edge_list))
 
 
-def band_index(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
-    """Edges grouped by latitude band: one row per band with an array of edges."""
-    h = F.lit(float(band_height))
-    edges = district_edges(districts)
-    low = F.floor(F.least("y1", "y2") / h)
-    high = F.floor(F.greatest("y1", "y2") / h)
-    banded = edges.withColumn("band", F.explode(F.sequence(low, high)))
-    return (banded.groupBy("band")
-            .agg(F.collect_list(F.struct(
-                F.struct(F.col("feature_id").alias("fid"), F.col("part").alias("part")).alias("key"),
-                "x1", "y1", "x2", "y2")).alias("edges")))
-
-
-# Per ring of every part: vertex count and the sum of |dy| over its edges.
-RING_SIZES = ("transform(coordinates, part -> transform(part, ring -> named_struct("
-              "'n', size(ring), 'dy', aggregate(sequence(1, greatest(size(ring) - 1, 1)), 0D,"
-              " (acc, i) -> acc + abs(coalesce(ring[i][1] - ring[i - 1][1], 0D))))))")
-
-# Bounds already computed in this process, keyed by the layer's plan and the
+def border_rows(districts: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """One row per district part and grid row: its edges there, and the cells they touch."""
+    h = repr(float(cell))
+    rows = district_edges(districts).withColumn("band", F.explode(F.sequence(F.floor(F.least("y1", "y2") / F.lit(float(cell))),
+                                                                            F.floor(F.greatest("y1", "y2") / F.lit(float(cell))))))
+    # Where the edge enters and leaves the grid row; the margin exceeds any rounding.
+    at = "CASE WHEN y1 = y2 THEN {x} ELSE x1 + ({y} - y1) * (x2 - x1) / (y2 - y1) END"
+    ends = (at.format(x="x1", y=f"greatest(least(y1, y2), band * {h})"), at.format(x="x2", y=f"least(greatest(y1, y2), (band + 1) * {h})"))
+    low, high = F.expr(f"floor((least({ends[0]}, {ends[1]}) - 1e-9) / {h})"), F.expr(f"floor((greatest({ends[0]}, {ends[1]}) + 1e-9) / {h})")
+    key = F.struct(F.col("feature_id").alias("fid"), F.col("part").alias("part")).alias("key")
+    return (rows.select("*", key, low.alias("low"), high.alias("high")).groupBy("key", "band")
+            .agg(F.collect_list(F.struct("key", "x1", "y1", "x2", "y2")).alias("edges"), F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.array_distinct(F.flatten(F.collect_list(F.sequence("low", "high")))).alias("touched")))
+
+
+def grid_index(districts: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+    """One row per grid cell that a district reaches: the ids of districts it lies wholly inside, and edges of the others."""
+    h = repr(float(cell))
+    cells = border_rows(districts, cell).withColumn("cell", F.explode(F.sequence("low", "high"))).withColumn("border", F.expr("array_contains(touched, cell)"))
+    centre = CROSSING_KEYS.replace("_spans", "edges").format(px=f"((cell + 0.5) * {h})", py=f"((band + 0.5) * {h})")
+    return (cells.where(f"border OR size({centre}) % 2 = 1").groupBy("band", "cell")
+            .agg(F.collect_set(F.expr("CASE WHEN NOT border THEN key.fid END")).alias("whole"),
+                 F.flatten(F.collect_list(F.expr("CASE WHEN border THEN edges END"))).alias("edges")))
+
+
+# Grid sizes already counted in this process, keyed by the layer's plan and the
 # size and modification time of its input files (so a changed layer is
 # measured again).
-_BOUNDS: dict[tuple, int] = {}
+_SIZES: dict[tuple, int] = {}
 
 
-def _layer_key(districts: DataFrame, band_height: float) -> tuple | None:
+def _layer_key(districts: DataFrame, cell: float) -> tuple | None:
     files = districts.inputFiles()
     if not files:
         return None
@@ -85,30 +94,22 @@ def _layer_key(districts: DataFrame, band_height: float) -> tuple | None:
         p = jvm.org.apache.hadoop.fs.Path(f)
         st = p.getFileSystem(conf).getFileStatus(p)
         stats.append((f, st.getLen(), st.getModificationTime()))
-    return districts.semanticHash(), float(band_height), tuple(stats)
+    return districts.semanticHash(), float(cell), tuple(stats)
 
 
-def index_size_bound(districts: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> int:
-    """Upper bound of the band index's edge entries, from ring sizes and heights.
+def grid_entries(districts: DataFrame, cell: float = DEFAULT_CELL) -> int:
+    """How many cells and edges the grid holds at most, counted over the layer without building it."""
+    key = _layer_key(districts, cell)
+    if key is None or key not in _SIZES:
+        held = F.col("high") - F.col("low") + 1 + F.size("touched") * F.size("edges")
+        size = int(border_rows(districts, cell).agg(F.sum(held)).first()[0] or 0)
+        if key is None:
+            return size
+        _SIZES[key] = size
+    return _SIZES[key]
 
-    An edge appears in at most ``2 + |dy| / h`` bands, so a ring contributes at
-    most ``2 * edges + (sum of |dy|) / h``. One small aggregate over the layer,
-    without building the index.
-    """
-    h = float(band_height)
-    key = _layer_key(districts, h)
-    if key is not None and key in _BOUNDS:
-        return _BOUNDS[key]
-    per_ring = F.expr(RING_SIZES)
-    rings = districts.select(F.explode(F.flatten(per_ring)).alias("r"))
-    row = rings.agg(F.sum(F.col("r.n") * 2 + 2).alias("n"), F.sum("r.dy").alias("dy")).collect()[0]
-    bound = int((row["n"] or 0) + (row["dy"] or 0.0) / h) + 1
-    if key is not None:
-        _BOUNDS[key] = bound
-    return bound
-
-
-# The per-point tests, as SQL expressions over the band's edge array; ``px``
+
+# The per-point tests, as SQL expressions over a border cell's edges; ``px``
 # and ``py`` stand for the point's longitude and latitude columns. Written as
 # SQL text so that building the plan is one parse per expression.
 
@@ -124,38 +125,36 @@ CROSSING_KEYS = ("transform(filter(_spans, e -> ((e.y1 > {py}) != (e.y2 > {py}))
                  " AND {px} < e.x1 + ({py} - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)), e -> e.key)")
 
 # Districts with a part crossed an odd number of times and not touched.
-INSIDE_IDS = ("array_distinct(transform(filter(array_distinct(_cross),"
-              " k -> size(filter(_cross, c -> c = k)) % 2 = 1 AND NOT array_contains(_on, k)), k -> k.fid))")
+INSIDE_IDS = ("array_distinct(concat(whole, transform(filter(array_distinct(_cross),"
+              " k -> size(filter(_cross, c -> c = k)) % 2 = 1 AND NOT array_contains(_on, k)), k -> k.fid)))")
 
 
 def attach_district(facts: DataFrame, districts: DataFrame,
                     lat_col: str = "Latitude", lon_col: str = "Longitude",
-                    band_height: float = DEFAULT_BAND_HEIGHT,
-                    max_broadcast_edges: int = MAX_BROADCAST_EDGES,
+                    cell: float = DEFAULT_CELL,
+                    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
                     name_col: str = "DistrictName") -> DataFrame:
     """Left point-in-polygon join adding ``name_col``; rows are never lost.
 
     ``districts`` must hold ``feature_id``, ``DistrictName`` and lon/lat
     ``coordinates``. A point inside two districts yields two rows.
 
-    The band index is broadcast when the upper bound of its band/edge entries
-    (one small aggregate over the boundary layer) is within
-    ``max_broadcast_edges``; otherwise Spark shuffles both sides on the band
-    key, and AQE splits a band that holds many points.
+    The grid is broadcast when it has at most ``max_broadcast_entries``; otherwise
+    Spark shuffles both sides on the cell, and AQE splits one that holds many points.
     """
-    index = band_index(districts, band_height)
-    if index_size_bound(districts, band_height) <= max_broadcast_edges:
+    index = grid_index(districts, cell)
+    if grid_entries(districts, cell) <= max_broadcast_entries:
         index = F.broadcast(index)
-    h = float(band_height)
+    h = float(cell)
     lat, lon = f"`{lat_col}`", f"`{lon_col}`"
-    keyed = facts.withColumn("_band", F.expr(f"floor({lat} / {h!r})"))
-    joined = keyed.join(index, F.col("_band") == F.col("band"), "left").drop("_band", "band")
+    keyed = facts.withColumns({"_band": F.expr(f"floor({lat} / {h!r})"), "_cell": F.expr(f"floor({lon} / {h!r})")})
+    joined = keyed.join(index, (F.col("_band") == F.col("band")) & (F.col("_cell") == F.col("cell")), "left").drop("_band", "_cell", "band", "cell")
     # Each array is computed once in its own projection; Spark does not merge
     # projections that would repeat a non-trivial expression.
     spans = joined.withColumn("_spans", F.expr(SPAN_EDGES.format(px=lon, py=lat))).drop("edges")
     tested = spans.withColumns({"_cross": F.expr(CROSSING_KEYS.format(px=lon, py=lat)),
                                 "_on": F.expr(ON_EDGE_KEYS.format(px=lon, py=lat))}).drop("_spans")
-    ids = tested.withColumn("_fid", F.explode_outer(F.expr(INSIDE_IDS))).drop("_cross", "_on")
+    ids = tested.withColumn("_fid", F.explode_outer(F.expr(INSIDE_IDS))).drop("_cross", "_on", "whole")
     # One row per district of the layer: bounded by the layer, not the facts.
     names = F.broadcast(districts.select(F.col("feature_id").alias("_fid"), F.col("DistrictName").alias(name_col)))
     out = ids.drop(name_col) if name_col in facts.columns else ids

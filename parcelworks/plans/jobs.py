@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.expr import rnd
-from parcelworks.functions.quantiles import median_of, with_quantiles
+from parcelworks.functions.expr import UNKNOWN_MONTH, rnd
+from parcelworks.functions.quantiles import Count, median_of, with_quantiles
 from parcelworks.operators import clean, features, outliers, profile, quality, reports, spatial
 from parcelworks.plans import enrich
+from parcelworks.plans.stages import new_run_folder
 from parcelworks.sources import boundaries, rates
 from parcelworks.sources.tables import Tables, file_manifest as manifest_of, is_skipped_file
 
@@ -196,18 +197,35 @@ def distinct_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
                    for name, df in _combined(_t(spark, data_dir))])
 
 
-def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _union([profile.missing_value_report(df, name) for name, df in _combined(_t(spark, data_dir))])
+def _filed(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each table as a headed CSV file of that name under ``out_dir``, and return them read back as one."""
+    from parcelworks.plans.stages import read_csv, write_csv
+
+    for name, df in tables.items():
+        write_csv(df, f"{out_dir}/{name}")
+    return _union([read_csv(spark, f"{out_dir}/{name}", df.schema) for name, df in tables.items()])
+
+
+def _missing_values(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {f"missing_values_{name}": profile.missing_value_report(df, name) for name, df in _combined(_t(spark, data_dir))}
+
+
+def missing_value_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing values per column, also written as ``missing_values_sold`` and ``missing_values_listings``."""
+    return _filed(spark, _missing_values(spark, data_dir), out_dir or new_run_folder(spark, "missing-values"))
 
 
 def high_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.high_missing_columns(missing_value_report(spark, data_dir))
+    return profile.high_missing_columns(_union(list(_missing_values(spark, data_dir).values())))
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact summaries of the numeric columns, also written as ``numeric_summary_sold`` and ``numeric_summary_listings``."""
     t = _t(spark, data_dir)
-    return _union([profile.numeric_summary(enrich.selected_sales(t), profile.SOLD_NUMERIC, "sold"),
-                   profile.numeric_summary(enrich.selected_listings(t), profile.LISTING_NUMERIC, "listings")])
+    return _filed(spark, {
+        "numeric_summary_sold": profile.numeric_summary(enrich.selected_sales(t), profile.SOLD_NUMERIC, "sold"),
+        "numeric_summary_listings": profile.numeric_summary(enrich.selected_listings(t), profile.LISTING_NUMERIC, "listings"),
+    }, out_dir or new_run_folder(spark, "numeric-summary"))
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +282,10 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- segments
 
-def segment_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.segment_by_county(enrich.enriched_sold(_t(spark, data_dir)))
+def segment_by_county(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales by county, most sales first, also written as ``segment_by_county``."""
+    return _filed(spark, {"segment_by_county": reports.segment_by_county(enrich.enriched_sold(_t(spark, data_dir)))},
+                  out_dir or new_run_folder(spark, "segment"))
 
 
 def segment_by_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,12 +548,18 @@ def refresh_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     return written_reports(p)
 
 
-def export_flagged_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the flagged enriched sales as headed CSV and return them read back."""
-    from parcelworks.plans.stages import export_flagged_sold as export, new_run_folder
+def export_flagged_sold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the flagged enriched sales as headed CSV and return them read back.
+
+    The written table takes the place of the one that an earlier run left in ``out_dir``.
+    """
+    from parcelworks.plans.stages import export_flagged_sold as export
+    from parcelworks.plans.versions import PublishedFolder
 
-    flagged = quality.all_quality_flags(enrich.enriched_sold(_t(spark, data_dir)))
-    back = export(spark, flagged, f"{new_run_folder(spark, 'export')}/enriched_sold_flagged")
+    published = PublishedFolder(spark, f"{out_dir or new_run_folder(spark, 'export')}/enriched_sold_flagged")
+    path = published.next_path()
+    back = export(spark, quality.all_quality_flags(enrich.enriched_sold(_t(spark, data_dir))), path)
+    published.publish(path)
     return back.select("source_file", "line_no", "DistrictName", "CloseDate", "ListingContractDate",
                        "PurchaseContractDate", "ContractStatusChangeDate", "negative_timeline_flag")
 
@@ -573,8 +599,9 @@ def area_report(spark: SparkSession, data_dir: str, city: str = AREA_CITY,
     is (section, label, metric, value).
     """
     t = _t(spark, data_dir)
-    sold = reports.slice_market(enrich.sold_iqr(t), months=months, city=[city])
-    listings = reports.slice_market(enrich.enriched_listings(t), months=months, city=[city])
+    # Every section reads the slices, so they're computed and written once.
+    sold = reports.slice_market(enrich.sold_iqr(t), months=months, city=[city]).checkpoint()
+    listings = reports.slice_market(enrich.enriched_listings(t), months=months, city=[city]).checkpoint()
     trends = reports.market_trends_combined(reports.monthly_market_trends(sold),
                                             reports.monthly_new_listings(listings))
 
@@ -642,35 +669,39 @@ def price_cut_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     df = enrich.featured_listings(_t(spark, data_dir))
     cut = F.col("price_reduction") > 0
     return reports.grouped_report(df, ["year_month"], [
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(cut).alias("reduced"),
-        rnd(F.try_divide(F.count_if(cut), F.count(F.lit(1))) * 100.0, 2).alias("reduced_percent"),
+        Count(F.lit(1)).alias("listings"),
+        Count(F.when(cut, 1)).alias("reduced"),
         median_of(F.when(cut, F.col("price_reduction_pct")), 2).alias("median_reduction_pct"),
-    ], [F.col("year_month")])
+    ]).select("year_month", "listings", "reduced", rnd(F.try_divide("reduced", "listings") * 100.0, 2).alias("reduced_percent"),
+              "median_reduction_pct").orderBy("year_month")
 
 
 def active_inventory_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active listings per extract month beside clean sales closed that month.
-
-    Each monthly listing extract reports every listing's status as of that
-    month, so the distinct keys with status ``Active`` in a month's file are
-    that month's active inventory (the month comes from the file name).
-    Absorption here is clean sale lines closed in the month over that
-    inventory, NULL without inventory. Both sides are aggregated to one row
-    per month before the full outer join.
+    """Active listings per month beside clean sales closed that month.
+
+    A listing keeps the last status it was reported with in a month's extract until a
+    later extract reports it again or it is sold. Absorption is clean sale lines closed
+    in the month over that inventory, NULL without inventory. Each spell of activity is
+    one arrival and one departure, so the running count sees a few rows per month.
     """
     t = _t(spark, data_dir)
-    month = F.regexp_replace(F.regexp_extract("source_file", r"(\d{6})", 1), r"^(\d{4})(\d{2})$", "$1-$2")
-    listings = (enrich.selected_listings(t)
-                .where(F.col("ListingKey").isNotNull() & (F.col("StandardStatus") == "Active"))
-                .select(month.alias("year_month"), "ListingKey")
-                .where(F.col("year_month") != "")
-                .groupBy("year_month").agg(F.count_distinct("ListingKey").alias("active_listings")))
-    sales = (enrich.clean_sales(t).groupBy("year_month")
-             .agg(F.count(F.lit(1)).alias("closed_sales")))
-    return (listings.join(sales, "year_month", "full")
-            .select("year_month",
-                    F.coalesce("active_listings", F.lit(0)).cast("long").alias("active_listings"),
-                    F.coalesce("closed_sales", F.lit(0)).cast("long").alias("closed_sales"))
+    month = F.to_date(F.regexp_extract("source_file", r"(\d{6})", 1), "yyyyMM")
+    reported = (enrich.selected_listings(t).where(F.col("ListingKey").isNotNull() & F.col("source_file").rlike(r"\d{6}"))
+                .groupBy("ListingKey", month.alias("month"))
+                .agg(F.max(F.struct("ModificationTimestamp", "source_file", "StandardStatus"))["StandardStatus"].alias("status")))
+    sold = (enrich.selected_sales(t).where("ListingKey IS NOT NULL").groupBy("ListingKey")
+            .agg(F.trunc(F.min("CloseDate"), "month").alias("sold_month")))
+    again = F.lead("month").over(Window.partitionBy("ListingKey").orderBy("month"))
+    spells = (reported.withColumn("again", again).where(F.col("status") == "Active").join(sold, "ListingKey", "left")
+              .select("month", F.least("again", "sold_month").alias("until")).where("until IS NULL OR until > month"))
+    changes = (spells.select(F.inline(F.array(F.struct("month", F.lit(1).alias("change")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("change")))))
+               .withColumn("extract", F.lit(False)).unionByName(reported.select("month", F.lit(0).alias("change"), F.lit(True).alias("extract"))))
+    sales = enrich.clean_sales(t).groupBy("year_month").agg(F.count(F.lit(1)).alias("closed_sales"))
+    months = (changes.where("month IS NOT NULL").groupBy(F.date_format("month", "yyyy-MM").alias("year_month")).agg(F.sum("change").alias("change"), F.max("extract").alias("extract"))
+              .join(sales, "year_month", "full"))
+    active = F.coalesce(F.sum("change").over(Window.orderBy("year_month")), F.lit(0))  # over a row per month
+    return (months.where(F.col("year_month") != UNKNOWN_MONTH).withColumn("active_listings", active)
+            .where("extract OR closed_sales IS NOT NULL")  # a listing's sale may fall in a month without either
+            .select("year_month", "active_listings", F.coalesce("closed_sales", F.lit(0)).alias("closed_sales"))
             .withColumn("absorption_rate", rnd(F.try_divide(F.col("closed_sales"), F.col("active_listings")), 4))
             .orderBy("year_month"))

@@ -689,13 +689,19 @@ SELECT year_month, CAST(count(*) AS BIGINT) AS listings,
 FROM c GROUP BY year_month ORDER BY year_month"""
 
 ACTIVE_INVENTORY_MONTHLY = f"""WITH {_SELECTED_SALES}, {_SELECTED_LISTINGS}, {_RATES}, {_CLEAN_SALES},
+reported AS (
+  SELECT ListingKey, regexp_replace(regexp_extract(source_file, '(\\d{{6}})', 1), '^(\\d{{4}})(\\d{{2}})$', '\\1-\\2') AS m,
+         last(StandardStatus ORDER BY ModificationTimestamp, source_file, StandardStatus) AS status
+  FROM sel_listings WHERE ListingKey IS NOT NULL AND regexp_matches(source_file, '\\d{{6}}') GROUP BY 1, 2),
+sold AS (SELECT ListingKey, strftime(min(CloseDate), '%Y-%m') AS sold_month FROM sel_sales WHERE ListingKey IS NOT NULL GROUP BY 1),
+sal AS (SELECT year_month, count(*) AS n FROM clean_sales WHERE year_month <> 'NaT' GROUP BY 1),
+months AS (SELECT m AS year_month FROM reported UNION SELECT year_month FROM sal),
 act AS (
-  SELECT regexp_replace(regexp_extract(source_file, '(\\d{{6}})', 1), '^(\\d{{4}})(\\d{{2}})$', '\\1-\\2')
-           AS year_month, count(DISTINCT ListingKey) AS n
-  FROM sel_listings WHERE ListingKey IS NOT NULL AND StandardStatus = 'Active'
-  GROUP BY 1 HAVING year_month <> ''),
-sal AS (SELECT year_month, count(*) AS n FROM clean_sales GROUP BY 1)
-SELECT coalesce(a.year_month, s.year_month) AS year_month, CAST(coalesce(a.n, 0) AS BIGINT) AS active_listings,
-       CAST(coalesce(s.n, 0) AS BIGINT) AS closed_sales,
+  SELECT x.year_month, count(*) AS n
+  FROM months x JOIN reported r ON r.m <= x.year_month LEFT JOIN sold s ON s.ListingKey = r.ListingKey
+  WHERE r.status = 'Active' AND (s.sold_month IS NULL OR s.sold_month > x.year_month)
+    AND NOT EXISTS (SELECT 1 FROM reported later WHERE later.ListingKey = r.ListingKey AND later.m > r.m AND later.m <= x.year_month)
+  GROUP BY 1)
+SELECT x.year_month, CAST(coalesce(a.n, 0) AS BIGINT) AS active_listings, CAST(coalesce(s.n, 0) AS BIGINT) AS closed_sales,
        {_rnd("coalesce(s.n, 0) / nullif(coalesce(a.n, 0), 0)", 4)} AS absorption_rate
-FROM act a FULL OUTER JOIN sal s ON a.year_month = s.year_month"""
+FROM months x LEFT JOIN act a ON a.year_month = x.year_month LEFT JOIN sal s ON s.year_month = x.year_month"""

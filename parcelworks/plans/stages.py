@@ -231,7 +231,8 @@ class Pipeline:
                 if len(types) > 1:
                     raise ValueError(f"{name}: more than one property type after selection: "
                                      f"{[r['PropertyType'] for r in types]}")
-                items += [(f"missing_values_{name}", profile.missing_value_report(df, name), "csv", True),
+                items += [(f"property_types_{name}", profile.distinct_values(df, "PropertyType", name), "csv", True),
+                          (f"missing_values_{name}", profile.missing_value_report(df, name), "csv", True),
                           (f"numeric_summary_{name}", profile.numeric_summary(df, cols, name), "csv", True),
                           (f"schema_{name}", profile.schema_profile(self.spark, df, name), "csv", True)]
             self._put_all(a, tables, formats, items)

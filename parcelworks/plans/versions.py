@@ -7,6 +7,7 @@ change or after it, and a change that stopped half-way leaves no trace.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,7 @@ class PartedTable:
         Changes must come one at a time.
         """
         state = self.state()
-        path = f"{self.folder}/rows-{state.number + 1:06d}-{self.spark.sparkContext.applicationId}"
-        while path_exists(self.spark, path):  # left by an attempt that stopped
-            path += "x"
+        path = f"{self.folder}/rows-{uuid.uuid4().hex}"
         write_parquet(rows.where(F.col(self.part_column).isin(parts)), path)
         new = {"parts": state.parts | dict.fromkeys(parts, path), "applied": state.applied | {source: parts}}
         write_text(self.spark, self._list(state.number + 1), json.dumps(new))
@@ -66,3 +65,27 @@ class PartedTable:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+
+class PublishedFolder:
+    """A table that each run writes anew: readers use the version that was published last."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def _published(self) -> list[str]:
+        paths = []
+        while path_exists(self.spark, f"{self.folder}/published-{len(paths) + 1:06d}"):
+            paths.append(read_text(self.spark, f"{self.folder}/published-{len(paths) + 1:06d}"))
+        return paths
+
+    def next_path(self) -> str:
+        """A new folder for the next version."""
+        return f"{self.folder}/version-{uuid.uuid4().hex}"
+
+    def publish(self, path: str) -> None:
+        """Let readers use the complete table in ``path``."""
+        write_text(self.spark, f"{self.folder}/published-{len(self._published()) + 1:06d}", path)
+
+    def current(self) -> str | None:
+        return next(reversed(self._published()), None)

@@ -22,45 +22,8 @@ FILLED_MARKER = "filled"
 RESIDENTIAL = "Residential"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one stored table; see ``spread_small_input`` for ``spread``."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_input(spark, df) if spread else df
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a small file-based input over all cores before row-level work.
-
-    A table stored as fewer files than the cluster has cores, and smaller than
-    one split per core, is read by only a few tasks (a Parquet row group is
-    never split), which leaves the CPU-heavy steps after the scan, such as the
-    point-in-polygon test, on a single core. Such an input is redistributed
-    round-robin; filters and column pruning still reach the scan below the
-    exchange. A large input already yields a split per core and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    if total >= cores * _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")):
-        return df
-    return df.repartition(cores)
-
-
-def _bytes(text: str) -> int:
-    """A Spark byte-size setting such as ``134217728``, ``128m`` or ``128MB``."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t or 0)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 # Fact tables whose rows carry the per-row work; the others are small lookups.
@@ -71,19 +34,22 @@ FACT_TABLES = frozenset({"sold_records", "listing_records"})
 class Tables:
     """Lazy handles on the input tables of one data folder.
 
-    Fact tables that are stored small are spread over the cores (see
-    ``spread_small_input``); lookup tables are read as they are.
+    With ``partitions`` the fact tables are dealt into that many parts after the
+    scan. It helps with a table that is stored as one small file, which a single task
+    would read and process; tables of many files don't need it.
     """
 
     spark: SparkSession
     data_dir: str
+    partitions: int | None = None
     _cache: dict = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name, spread=name in FACT_TABLES)
+            df = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = df.repartition(self.partitions) if self.partitions and name in FACT_TABLES else df
         return self._cache[name]
 
 

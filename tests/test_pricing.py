@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelworks.operators import pricing
@@ -22,7 +23,7 @@ def test_estimates_beat_the_area_rule_on_later_sales(spark, sf001):
     assert ours <= 0.15 and ours <= 1.1 * base
 
 
-def test_sparse_groups_fall_back_to_wider_medians(spark):
+def test_sparse_groups_lean_on_wider_medians(spark):
     rows = [("a", "C", 100.0, 100.0, 10.0)] * 25 + [("b", "C", 300.0, 100.0, 10.0)] * 3
     train = spark.createDataFrame(rows, "City string, CountyOrParish string, ClosePrice double, "
                                         "ListPrice double, LivingArea double")
@@ -30,6 +31,6 @@ def test_sparse_groups_fall_back_to_wider_medians(spark):
     test = spark.createDataFrame([("a", "C", 200.0, 5.0), ("b", "C", 200.0, 5.0), ("z", None, None, 4.0)],
                                  "City string, CountyOrParish string, ListPrice double, LivingArea double")
     got = {r["City"]: r["predicted_close_price"] for r in pricing.predict_prices(model, test).collect()}
-    # City a has enough sales (ratio 1.0); b borrows its county's median ratio (1.0);
+    # City a agrees with its county (ratio 1.0); b's three sales (ratio 3.0) weigh 3 against 20;
     # z has no list price and no groups, so the overall price per square foot (10) applies.
-    assert got == {"a": 200.0, "b": 200.0, "z": 40.0}
+    assert got == pytest.approx({"a": 200.0, "b": 200.0 * (3 * 3.0 + 20 * 1.0) / 23, "z": 40.0})

@@ -63,18 +63,27 @@ def _matches(df):
     return {k: sorted(v, key=lambda x: (x is None, x)) for k, v in got.items()}
 
 
-@pytest.mark.parametrize("band_height,max_edges", [(0.01, 5_000_000), (0.5, 5_000_000), (3.0, 0)])
-def test_point_in_polygon_cases(layer, points, band_height, max_edges):
-    out = spatial.attach_district(points, layer, band_height=band_height, max_broadcast_edges=max_edges)
+@pytest.mark.parametrize("cell,max_entries", [(0.1, 5_000_000), (0.5, 5_000_000), (3.0, 0), (50.0, 5_000_000)])
+def test_point_in_polygon_cases(layer, points, cell, max_entries):
+    out = spatial.attach_district(points, layer, cell=cell, max_broadcast_entries=max_entries)
     expected = {i: names for i, _, _, names in POINTS}
     assert _matches(out) == expected
 
 
 def test_index_bound_covers_index(layer):
     for h in (0.01, 0.5, 3.0):
-        index = spatial.band_index(layer, h)
+        index = spatial.grid_index(layer, h)
         entries = sum(len(r["edges"]) for r in index.collect())
-        assert entries <= spatial.index_size_bound(layer, h)
+        assert entries <= spatial.grid_entries(layer, h)
+
+
+def test_inner_cells_need_no_edge_test(layer):
+    cells = {(r["band"], r["cell"]): (set(r["whole"]), len(r["edges"])) for r in spatial.grid_index(layer, 0.7).collect()}
+    assert cells[3, 10] == ({1}, 0)          # inside the first shell
+    assert (7, 7) not in cells               # inside its hole
+    assert cells[3, 13] == ({1, 2}, 0)       # where two districts overlap
+    assert cells[2, 2] == ({1, 4}, 0)        # a district within another
+    assert cells[0, 0][0] == set() and cells[0, 0][1] > 0
 
 
 def test_boundary_shape_counts(spark, layer):
