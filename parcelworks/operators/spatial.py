@@ -8,8 +8,8 @@ Spark has no spatial predicate, so the join is built from DataFrame pieces:
    it. Cells inside carry the district's id. Cells on the border carry the edges
    that the part has in their row of the grid.
 3. Each fact row is joined to its own cell (an equi-join, many to one). The
-   grid's size depends only on the boundary layer and is counted before it is
-   built. If it is broadcast, the facts are never shuffled.
+   grid's size depends only on the boundary layer. It is written once per layer
+   and its size read from there. If it is broadcast, the facts are never shuffled.
 4. Most points need no further test. For those in border cells, higher-order
    functions cast a ray towards +x: a point is inside a part when it crosses that
    part's edges an odd number of times (which also handles holes) and lies on none
@@ -24,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.plans.paths import new_run_folder, path_exists, write_parquet
+
 # Edge of a grid cell in degrees. Smaller cells leave fewer points to test but
 # make a larger grid.
-DEFAULT_CELL = 0.05
+DEFAULT_CELL = 0.1
 # Most entries (cells, and edges in border cells) the grid may have and still be
 # broadcast; beyond it the join shuffles both sides on the cell.
 MAX_BROADCAST_ENTRIES = 5_000_000
@@ -71,15 +73,16 @@ def grid_index(districts: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     h = repr(float(cell))
     cells = border_rows(districts, cell).withColumn("cell", F.explode(F.sequence("low", "high"))).withColumn("border", F.expr("array_contains(touched, cell)"))
     centre = CROSSING_KEYS.replace("_spans", "edges").format(px=f"((cell + 0.5) * {h})", py=f"((band + 0.5) * {h})")
+    to_the_right = f"CASE WHEN border THEN filter(edges, e -> greatest(e.x1, e.x2) >= cell * {h}) END"  # no ray meets the others
     return (cells.where(f"border OR size({centre}) % 2 = 1").groupBy("band", "cell")
             .agg(F.collect_set(F.expr("CASE WHEN NOT border THEN key.fid END")).alias("whole"),
-                 F.flatten(F.collect_list(F.expr("CASE WHEN border THEN edges END"))).alias("edges")))
+                 F.flatten(F.collect_list(F.expr(to_the_right))).alias("edges")))
 
 
-# Grid sizes already counted in this process, keyed by the layer's plan and the
-# size and modification time of its input files (so a changed layer is
-# measured again).
-_SIZES: dict[tuple, int] = {}
+# Grids already written by this process and their sizes, keyed by the layer's plan
+# and the size and modification time of its input files (so a changed layer is
+# laid out again).
+_GRIDS: dict[tuple, tuple[str, int]] = {}
 
 
 def _layer_key(districts: DataFrame, cell: float) -> tuple | None:
@@ -97,16 +100,19 @@ def _layer_key(districts: DataFrame, cell: float) -> tuple | None:
     return districts.semanticHash(), float(cell), tuple(stats)
 
 
-def grid_entries(districts: DataFrame, cell: float = DEFAULT_CELL) -> int:
-    """How many cells and edges the grid holds at most, counted over the layer without building it."""
+def written_grid(districts: DataFrame, cell: float = DEFAULT_CELL) -> tuple[DataFrame, int]:
+    """The grid of a layer as a table in the shared folder, and how many cells and edges it holds."""
+    spark = districts.sparkSession
     key = _layer_key(districts, cell)
-    if key is None or key not in _SIZES:
-        held = F.col("high") - F.col("low") + 1 + F.size("touched") * F.size("edges")
-        size = int(border_rows(districts, cell).agg(F.sum(held)).first()[0] or 0)
+    if key is None or key not in _GRIDS or not path_exists(spark, f"{_GRIDS[key][0]}/_SUCCESS"):
+        path = new_run_folder(spark, "district-grid")
+        write_parquet(grid_index(districts, cell), path)
+        entries = int(spark.read.parquet(path).agg(F.sum(F.size("edges") + F.size("whole") + 1)).first()[0] or 0)
         if key is None:
-            return size
-        _SIZES[key] = size
-    return _SIZES[key]
+            return spark.read.parquet(path), entries
+        _GRIDS[key] = path, entries
+    path, entries = _GRIDS[key]
+    return spark.read.parquet(path), entries
 
 
 # The per-point tests, as SQL expressions over a border cell's edges; ``px``
@@ -142,8 +148,8 @@ def attach_district(facts: DataFrame, districts: DataFrame,
     The grid is broadcast when it has at most ``max_broadcast_entries``; otherwise
     Spark shuffles both sides on the cell, and AQE splits one that holds many points.
     """
-    index = grid_index(districts, cell)
-    if grid_entries(districts, cell) <= max_broadcast_entries:
+    index, entries = written_grid(districts, cell)
+    if entries <= max_broadcast_entries:
         index = F.broadcast(index)
     h = float(cell)
     lat, lon = f"`{lat_col}`", f"`{lon_col}`"

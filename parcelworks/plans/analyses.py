@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.operators import comparables, dashboard, market_share, merging, price_index, quality, survival
 from parcelworks.plans import enrich, sales_report
-from parcelworks.plans.stages import new_run_folder, write_parquet
+from parcelworks.plans.paths import new_run_folder, write_parquet
 from parcelworks.plans.versions import PartedTable
 from parcelworks.sources.tables import RESIDENTIAL, Tables
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.plans.stages import path_exists, read_text, write_parquet, write_text
+from parcelworks.plans.paths import path_exists, read_text, write_parquet, write_text
 
 
 @dataclass

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.expr import numeric_text, strict_date
-from parcelworks.plans.stages import new_run_folder, write_parquet
+from parcelworks.plans.paths import new_run_folder, write_parquet
 from parcelworks.sources.tables import FILLED_MARKER
 
 # Text read as a missing value if a field is exactly that: the common CSV conventions,

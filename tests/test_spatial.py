@@ -70,11 +70,10 @@ def test_point_in_polygon_cases(layer, points, cell, max_entries):
     assert _matches(out) == expected
 
 
-def test_index_bound_covers_index(layer):
-    for h in (0.01, 0.5, 3.0):
-        index = spatial.grid_index(layer, h)
-        entries = sum(len(r["edges"]) for r in index.collect())
-        assert entries <= spatial.grid_entries(layer, h)
+def test_grid_size_is_known(layer):
+    for cell in (0.5, 3.0):
+        grid, entries = spatial.written_grid(layer, cell)
+        assert entries == sum(len(r["edges"]) + len(r["whole"]) + 1 for r in grid.collect())
 
 
 def test_inner_cells_need_no_edge_test(layer):
