@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.common import materialize
+from parcelworks.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,16 +15,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest node it knows. Each link
     stays one small row, so a node with many neighbours is never gathered.
     """
-    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
+    scratch = Scratch(links.sparkSession, "components")
+    edges = scratch.write(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select("node", F.least("node", "low").alias("low"))
-        large = materialize(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "large-star")
+        large = scratch.write(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "large-star")
         least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
         joined = large.join(least, F.col("a") == F.col("node"))
         small = joined.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(least.select(F.col("node").alias("a"), F.col("low").alias("b")))
-        edges = materialize(small.distinct(), "small-star")
+        scratch.drop(edges)
+        edges = scratch.write(small.distinct(), "small-star")
+        scratch.drop(large)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,23 +15,24 @@ Links within a group couldn't change it, so none that matters is missed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.llm.common import materialize
 from parcelworks.llm.components import connected_components
+from parcelworks.llm.scratch import Scratch
 from parcelworks.llm.tokens import slices
 
 SLOT_BITS = 20  # the frequency sketch has a million counters, whatever the corpus
 PIECES = 64
 FRAGMENTS = 4
-REPRESENTATIVES, GROWTH = 16, 8  # members that the rest of a bucket is compared with at first, and their growth per turn
-MAX_WORDS = 1_000_000
+REPRESENTATIVES, GROWTH = 4, 8  # members that the rest of a bucket is compared with at first, and their growth per turn
+MAX_WORDS = 250_000
 
 
 class Shingler:
@@ -77,34 +78,70 @@ def frequency_sketch(docs: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)]) if rows else np.zeros(1 << SLOT_BITS, np.int64)
 
 
-def fragmented_sets(docs: DataFrame, key: str, width: int) -> DataFrame:
-    """``key``, ``n`` (shingles), ``set_id`` (equal for equal sets) and ``fragments`` of each document's set in global order."""
-    sketch = frequency_sketch(docs, width)
-    ordered = np.sort(sketch)
-    mass = np.cumsum(ordered)
-    pivots = ordered[np.minimum(np.searchsorted(mass, mass[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS), len(ordered) - 1)]
-    shared = docs.sparkSession.sparkContext.broadcast((sketch, pivots))
+class GlobalOrder:
+    """The order of all shingles, rare ones first, and where it's cut into fragments."""
 
+    def __init__(self, docs: DataFrame, width: int):
+        sketch = frequency_sketch(docs, width)
+        ordered = np.sort(sketch)
+        mass = np.cumsum(ordered)
+        pivots = ordered[np.minimum(np.searchsorted(mass, mass[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS), len(ordered) - 1)]
+        self.width, self.shared = width, docs.sparkSession.sparkContext.broadcast((sketch, pivots))
+
+    def sets(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes | None]]:
+        """Each text's shingles in order, how often their counters were hit, and an id that equal sets share."""
+        shingles, (counts, _) = Shingler(self.width), self.shared.value
+        for text in texts:
+            found = shingles(text)
+            often = counts[found >> np.uint64(64 - SLOT_BITS)]
+            order = np.argsort(often, kind="stable")
+            yield found[order].view(np.int64), often[order], hashlib.md5(found.tobytes()).digest() if len(found) else None
+
+
+def set_prefixes(docs: DataFrame, key: str, order: GlobalOrder, percent: int) -> DataFrame:
+    """``key``, ``n`` (shingles), ``set_id``, ``text_hash`` and ``prefix`` of each document.
+
+    The prefix holds the first shingles, of which two similar sets must share one.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, (counts, cuts) = Shingler(width), shared.value
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
-                sets, ends, ids = [], [], []
-                for text in part["text"].to_pylist():
-                    found = shingles(text)
-                    often = counts[found >> np.uint64(64 - SLOT_BITS)]
-                    order = np.argsort(often, kind="stable")
-                    sets.append(found[order].view(np.int64))
-                    ends += [*np.searchsorted(often[order], cuts, "left"), len(found)]
-                    ids.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
-                sizes = np.array([len(x) for x in sets])
-                ends = np.array(ends) + np.repeat(np.cumsum(sizes) - sizes, FRAGMENTS)
-                segments = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(sets)))
-                fragments = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * FRAGMENTS, pa.int32()), segments)
-                yield pa.RecordBatch.from_arrays([part["key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), fragments], ["key", "n", "set_id", "fragments"])
+            for part in slices(batch, "text"):
+                sizes, ids, prefixes = [], [], []
+                for found, _, set_id in order.sets(part["text"].to_pylist()):
+                    n = len(found)
+                    sizes.append(n)
+                    ids.append(set_id)
+                    prefixes.append(found[:n - (n * percent + 99) // 100 + 1])
+                ends = np.cumsum([0, *map(len, prefixes)])
+                prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes)))
+                yield pa.RecordBatch.from_arrays([part["key"], part["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), prefix],
+                                                 ["key", "text_hash", "n", "set_id", "prefix"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), "text").mapInArrow(cut, f"key {kind}, n long, set_id binary, fragments array<array<long>>")
+    return (docs.select(F.col(key).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(cut, f"key {kind}, text_hash long, n long, set_id binary, prefix array<long>"))
+
+
+def set_segments(texts: DataFrame, order: GlobalOrder) -> DataFrame:
+    """``set_id``, ``fragment`` and ``shingles``: every text's whole set, cut into fragments of the global order."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, pivots = order.shared.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids, fragments, shingles = [], [], []
+                for found, often, set_id in order.sets(part["text"].to_pylist()):
+                    for i, piece in enumerate(np.split(found, np.searchsorted(often, pivots, "left"))):
+                        if len(piece):
+                            ids.append(set_id)
+                            fragments.append(i)
+                            shingles.append(piece)
+                if ids:
+                    ends = np.cumsum([0, *map(len, shingles)])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(fragments, pa.int32()),
+                                                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(shingles)))],
+                                                     ["set_id", "fragment", "shingles"])
+
+    return texts.select("text").mapInArrow(cut, "set_id binary, fragment int, shingles array<long>")
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -135,15 +172,19 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
     reachable by links. A shorter text is one shingle. A text without words has
     an empty set and links with nothing.
     """
-    sets = materialize(fragmented_sets(docs, key, width), "shingle-sets")
-    filled = sets.where("n > 0")
-    prefix = F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)")
-    members = (filled.select("set_id", "n", F.posexplode(F.slice(F.flatten("fragments"), F.lit(1), prefix)).alias("at", "shingle")))
-    firsts = members.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("shingle")
-    members = materialize(members.join(firsts, "shingle").distinct(), "shared-shingles")
-    needed = members.select("set_id").distinct()
-    segments = materialize(filled.join(needed, "set_id", "left_semi").select("set_id", F.posexplode("fragments").alias("fragment", "shingles"))
-                           .where("size(shingles) > 0").groupBy("set_id", "fragment").agg(F.any_value("shingles").alias("shingles")), "segments")
+    scratch, order = Scratch(docs.sparkSession, "similar-groups"), GlobalOrder(docs, width)
+    sets = scratch.write(set_prefixes(docs, key, order, percent), "prefixes")
+    distinct = (sets.where("n > 0").groupBy("set_id")
+                .agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("text_hash").alias("text_hash")))
+    same = Window.partitionBy("shingle")
+    members = scratch.write(distinct.select("set_id", "text_hash", "n", F.posexplode("prefix").alias("at", "shingle"))
+                            .withColumn("shared", F.min("set_id").over(same) != F.max("set_id").over(same)).where("shared").drop("shared"), "shared-shingles")
+    # Whole sets are needed only of texts that share a shingle. Their hashes are few, so Spark
+    # sends them to the texts where they fit; a clash of hashes only adds a set that nothing asks for.
+    needed = members.select("text_hash").distinct()
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(needed, "text_hash", "left_semi")
+    segments = scratch.write(set_segments(texts, order).groupBy("set_id", "fragment").agg(F.any_value("shingles").alias("shingles")), "segments")
+    members = members.drop("text_hash")
     # Sizes must be close, and what follows the first shared shingle must suffice.
     possible = (f"100 * least(na, nb) >= {percent} * greatest(na, nb) AND "
                 f"100 * least(na - pa, nb - pb) >= {percent} * (na + nb - least(na - pa, nb - pb))")
@@ -165,7 +206,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
         pairs = a.join(b, "shingle").where(apart).where(possible)
         swap = F.col("a") > F.col("b")
         pairs = pairs.select(*(F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("na", "nb"), ("nb", "na")))).distinct()
-        found = materialize(_similar(materialize(pairs, "pairs"), segments, percent), "similar")
+        pairs = scratch.write(pairs, "pairs")
+        found = scratch.write(_similar(pairs, segments, percent), "similar")
+        scratch.drop(pairs)
         links = found if links is None else links.unionByName(found)
         if compare_all:
             break
@@ -173,14 +216,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
         placed = (members.join(groups, F.col("set_id") == F.col("node"), "left")
                   .withColumn("component", F.coalesce("component", "set_id")).drop("node"))
         split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-        placed = materialize(placed.join(split, "shingle"), "split-buckets")
+        placed = scratch.write(placed.join(split, "shingle"), "split-buckets")
         largest, left = _pairs_left(placed)
         representatives, turn = representatives * GROWTH, turn + 1
     if links is None:
         links = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    scratch.drop(segments)
     groups = connected_components(links)
     group = F.coalesce("component", "set_id")
-    placed = materialize(sets.select("key", "n", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select("key", "n", group.alias("member_of")), "placed")
+    placed = scratch.write(sets.select("key", "n", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select("key", "n", group.alias("member_of")), "placed")
+    scratch.drop(sets)
     smallest = placed.where("member_of IS NOT NULL").groupBy(F.col("member_of").alias("of")).agg(F.min("key").alias("smallest"), F.count("*").alias("size")).where("size > 1")
     return (placed.join(smallest, F.col("member_of") == F.col("of"), "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "key").alias("component_id")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words a Python worker remembers before it starts afresh: about 200 bytes each.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 WORDS_PER_STRING = 2_000
 
 
@@ -96,7 +96,7 @@ def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return f.read()
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the values of ``column`` in each part take about ``max_bytes`` at most."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     start = 0

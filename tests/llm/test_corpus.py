@@ -70,7 +70,8 @@ def test_starts_follow_the_order_of_files(spark):
 
 def test_text_counts():
     text = "a b c a b c\n#x y\n#x y\n\n"
-    assert quality_rules.count_text(text) == (10, 12, 2, 1, 6, 0, 3)
+    assert quality_rules.count_text(text) == (10, 12, 2, 1, 6, 0)
+    assert quality_rules.count_text("One, two é. – 3")[5] == 3
 
 
 def test_quality_keeps_columns_and_clean_texts(docs):
@@ -91,6 +92,26 @@ def test_junk_of_a_large_source_goes(spark):
         assert kept.where("junk").count() == 0 and kept.count() == texts.where("NOT junk").count()
 
 
+def test_limits_follow_each_language(spark):
+    """Measures made up for the test: two languages that vary differently, one of which then moves."""
+    draw = random.Random(0)
+    rows = [(lang, f"s{i % 4}", draw.gauss(5, width), draw.gauss(0.15, width / 50)) for lang, width in (("en", 0.1), ("de", 0.4)) for i in range(2_000)]
+
+    def limits(moved: float) -> dict:
+        measured = spark.createDataFrame([(a, b, x + moved * (a == "de"), y) for a, b, x, y in rows], "lang string, source string, word_length double, unlettered_ends double")
+        return {(r["of_lang"], r["of_source"]): (r["word_length_low"], r["word_length_high"]) for r in quality_rules.thresholds(measured).collect()}
+
+    before, after = limits(0.0), limits(3.0)
+    for (lang, source), (low, high) in before.items():
+        assert after[lang, source] == pytest.approx((low + 3 * (lang == "de"), high + 3 * (lang == "de")), abs=0.2)
+        assert (high - low > 5) == (lang == "de")
+
+
+def test_quality_of_clashing_names(docs):
+    named = docs.selectExpr("*", "1 AS judged_lang", "2 AS kind", "3 AS counts", "4 AS word_length", "5 AS n")
+    assert quality_rules.good_documents(named).columns == named.columns
+
+
 def test_archives_round_trip(spark):
     long = "<p>\r\n\r\n" + "é" * 1_000
     pages = spark.createDataFrame([(1, "http://a.test/x?y", long), (2, None, long), (3, "http://a.test", None), (3, "http://a.test", "short"), (4, "u v", "short")],
