@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.plans.stages import new_run_folder, write_parquet
+from parcelworks.plans.paths import new_run_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,5 +19,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     computation.
     """
     path = new_run_folder(df.sparkSession, name)
-    write_parquet(df, path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

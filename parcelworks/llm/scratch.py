@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelworks.plans.stages import new_run_folder, write_parquet
+from parcelworks.plans.paths import new_run_folder
 
 
 class Scratch:
@@ -20,7 +20,7 @@ class Scratch:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written as Parquet and read back."""
         path = f"{self.folder}/{len(self.paths)}-{name}"
-        write_parquet(df, path)
+        df.write.option("compression", "zstd").parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(back)] = path, back  # the reference keeps the id from being used again
         return back

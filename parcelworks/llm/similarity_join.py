@@ -32,7 +32,7 @@ SLOT_BITS = 20  # the frequency sketch has a million counters, whatever the corp
 PIECES = 64
 FRAGMENTS = 4
 REPRESENTATIVES, GROWTH = 4, 8  # members that the rest of a bucket is compared with at first, and their growth per turn
-MAX_WORDS = 250_000
+MAX_WORDS = 800_000
 
 
 class Shingler:
@@ -176,9 +176,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
     sets = scratch.write(set_prefixes(docs, key, order, percent), "prefixes")
     distinct = (sets.where("n > 0").groupBy("set_id")
                 .agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"), F.min("text_hash").alias("text_hash")))
-    same = Window.partitionBy("shingle")
+    # In a bucket sorted by size, a set has a possible partner if one of its neighbours is close enough in size.
+    by_size = Window.partitionBy("shingle").orderBy("n", "set_id")
+    close = F.coalesce(100 * F.lag("n").over(by_size) >= percent * F.col("n"), F.lit(False)) | F.coalesce(100 * F.col("n") >= percent * F.lead("n").over(by_size), F.lit(False))
     members = scratch.write(distinct.select("set_id", "text_hash", "n", F.posexplode("prefix").alias("at", "shingle"))
-                            .withColumn("shared", F.min("set_id").over(same) != F.max("set_id").over(same)).where("shared").drop("shared"), "shared-shingles")
+                            .withColumn("close", close).where("close").drop("close"), "shared-shingles")
     # Whole sets are needed only of texts that share a shingle. Their hashes are few, so Spark
     # sends them to the texts where they fit; a clash of hashes only adds a set that nothing asks for.
     needed = members.select("text_hash").distinct()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words a Python worker remembers before it starts afresh: about 200 bytes each.
-MAX_WORDS = 250_000
+MAX_WORDS = 800_000
 WORDS_PER_STRING = 2_000
 
 
