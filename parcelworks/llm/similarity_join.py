@@ -15,7 +15,8 @@ Links within a group couldn't change it, so none that matters is missed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,41 +33,84 @@ SLOT_BITS = 20  # the frequency sketch has a million counters, whatever the corp
 PIECES = 64
 FRAGMENTS = 4
 REPRESENTATIVES, GROWTH = 4, 8  # members that the rest of a bucket is compared with at first, and their growth per turn
-MAX_WORDS = 800_000
-
-
-class Shingler:
-    """Turns texts into sorted arrays of distinct 64-bit shingle hashes."""
-
-    def __init__(self, width: int):
-        self.width, self.words = width, {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # bytes: ASCII letters and white space only
-        if len(self.words) > MAX_WORDS:
-            self.words = {}
-        known = self.words
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        width = min(self.width, len(words))
-        if not width:
-            return hashes
-        n = len(words) - width + 1
-        mixed = np.full(n, width, np.uint64)
-        for i in range(width):
-            mixed = (mixed ^ hashes[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
+BLOCK_BYTES = 1 << 20
+
+
+_BASE, _MIX = 0x2545F4914F6CDD1D, np.uint64(0x9E3779B97F4A7C15)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_WEIGHTS = np.array([xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)  # A-Z weigh as a-z
+_WEIGHTS[_SPACE] = 0
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of ``data``: the sum of its bytes' weights, each times a power of its place in the word."""
+    hashes, i = np.empty(len(starts), np.uint64), 0
+    ends = np.append(starts[1:], len(data))
+    while i < len(starts):  # blocks of words bound the memory that long texts take
+        begin = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
+        size = max(BLOCK_BYTES, 1 << int(ends[j - 1] - begin - 1).bit_length())
+        places = starts[i:j] - begin
+        weights = _WEIGHTS[data[begin:ends[j - 1]]]
+        weights *= _powers(_BASE, size)[:len(weights)]
+        hashes[i:j] = np.add.reduceat(weights, places) * _powers(pow(_BASE, -1, 1 << 64), size)[places]
+        i = j
+    return hashes
+
+
+def _mixed(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` words."""
+    n = len(hashes) - width + 1
+    mixed = np.full(n, width, np.uint64)
+    for i in range(width):
+        mixed ^= hashes[i:i + n]
+        mixed *= _MIX
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes.
+
+    Only A-Z are lower-cased, and only ASCII white space parts words. A text
+    with fewer words than ``width`` is one shingle; a null has none.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, places, data = texts.buffers()
+    places = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[places[0]:places[-1]]
+    places = places - places[0]
+    blank = _SPACE[data]
+    after_blank = np.concatenate([[True], blank])
+    after_blank[places] = True
+    starts = np.flatnonzero(after_blank[:-1] & ~blank)
+    words = _word_hashes(data, starts)
+    shingles = _mixed(words, width) if len(words) >= width else words[:0]
+    rows = np.searchsorted(starts, places).tolist()
+    for first, end in zip(rows, rows[1:]):
+        if end - first >= width:
+            found = np.sort(shingles[first:end - width + 1])
+            yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+        else:
+            yield _mixed(words[first:end], end - first) if end > first else words[:0]
 
 
 def frequency_sketch(docs: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall on each counter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingler(width), np.zeros(1 << SLOT_BITS, np.int64)
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(counts, shingles(text.as_py()) >> np.uint64(64 - SLOT_BITS), 1)
+            for part in slices(batch, "text"):
+                for found in shingle_sets(part["text"], width):
+                    np.add.at(counts, found >> np.uint64(64 - SLOT_BITS), 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES)), pa.array([x.tobytes() for x in np.split(counts, PIECES)])], ["piece", "counts"])
 
     def add(rows: pa.Table) -> pa.Table:
@@ -88,11 +132,10 @@ class GlobalOrder:
         pivots = ordered[np.minimum(np.searchsorted(mass, mass[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS), len(ordered) - 1)]
         self.width, self.shared = width, docs.sparkSession.sparkContext.broadcast((sketch, pivots))
 
-    def sets(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes | None]]:
+    def sets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, bytes | None]]:
         """Each text's shingles in order, how often their counters were hit, and an id that equal sets share."""
-        shingles, (counts, _) = Shingler(self.width), self.shared.value
-        for text in texts:
-            found = shingles(text)
+        counts, _ = self.shared.value
+        for found in shingle_sets(texts, self.width):
             often = counts[found >> np.uint64(64 - SLOT_BITS)]
             order = np.argsort(often, kind="stable")
             yield found[order].view(np.int64), often[order], hashlib.md5(found.tobytes()).digest() if len(found) else None
@@ -107,7 +150,7 @@ def set_prefixes(docs: DataFrame, key: str, order: GlobalOrder, percent: int) ->
         for batch in batches:
             for part in slices(batch, "text"):
                 sizes, ids, prefixes = [], [], []
-                for found, _, set_id in order.sets(part["text"].to_pylist()):
+                for found, _, set_id in order.sets(part["text"]):
                     n = len(found)
                     sizes.append(n)
                     ids.append(set_id)
@@ -129,7 +172,7 @@ def set_segments(texts: DataFrame, order: GlobalOrder) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, fragments, shingles = [], [], []
-                for found, often, set_id in order.sets(part["text"].to_pylist()):
+                for found, often, set_id in order.sets(part["text"]):
                     for i, piece in enumerate(np.split(found, np.searchsorted(often, pivots, "left"))):
                         if len(piece):
                             ids.append(set_id)

@@ -3,12 +3,14 @@
 Tokenizing is the costliest step of every job that needs ids, and most words of
 a corpus repeat. The encoder therefore splits a text at single spaces, where a
 byte-level BPE never merges across, and remembers the ids of each word. Words
-it hasn't met are encoded by the tokenizer in long strings; the byte lengths of
-the tokens tell where each word ends.
+it hasn't met are encoded in long strings; the byte lengths of the tokens tell
+where each word ends. Those strings go through ``tiktoken``, which applies the
+same merges in less than half the time; all else goes through ``tokenizers``.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,26 +24,37 @@ from pyspark.sql import functions as F
 # Words a Python worker remembers before it starts afresh: about 200 bytes each.
 MAX_WORDS = 800_000
 WORDS_PER_STRING = 2_000
+# How a byte-level BPE cuts text before it merges.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(definition: str) -> dict[bytes, int]:
+    """The bytes and id of every token of a byte-level BPE tokenizer, whose JSON text writes each byte as one character."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in json.loads(definition)["model"]["vocab"].items() if byte_of.keys() >= set(token)}
 
 
 class TokenEncoder:
     """Turns texts into token ids, as bytes of little-endian unsigned 32-bit numbers.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer without a
-    normalizer and without a prefix space. Special tokens inside a text are
-    ordinary text.
+    normalizer and without a prefix space, whose ids follow the order of its
+    merges. Special tokens inside a text are ordinary text.
     """
 
     def __init__(self, definition: str, max_words: int = MAX_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():  # the vocabulary writes each byte as one character
-            self.token_bytes[i] = len(token)
+        ranks = merge_ranks(definition)
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self.word_encoding = Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.max_words = max_words
         self.words: dict[str, bytes | None] = {}  # the word after a space; None: its spaces don't stand alone
 
@@ -49,13 +62,18 @@ class TokenEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        alone = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(words))
+        alone = []
+        for word in words:
+            if word and word == word.strip():
+                alone.append(word)
+            else:
+                self.words[word] = None
         for i in range(0, len(alone), WORDS_PER_STRING):
             part = alone[i:i + WORDS_PER_STRING]
-            ids, = self._encode_whole([" " + " ".join(part)])
+            joined = " " + " ".join(part)
+            ids = self.word_encoding.encode_to_numpy(joined, disallowed_special=()).astype("<u4").tobytes()
             token_ends = np.cumsum(self.token_bytes[np.frombuffer(ids, "<u4")])
-            word_ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            word_ends = np.flatnonzero(np.frombuffer((joined + " ").encode(), np.uint8) == ord(" "))[1:]
             cuts = (4 * (np.searchsorted(token_ends, word_ends) + 1)).tolist()
             self.words.update(zip(part, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
 
