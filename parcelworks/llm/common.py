@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelworks.llm.scratch import write_and_read
 from parcelworks.plans.paths import new_run_folder
 
 
@@ -18,6 +19,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     executor never repeats the work before, and several readers share one
     computation.
     """
-    path = new_run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_and_read(df, new_run_folder(df.sparkSession, name))

@@ -7,6 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.plans.paths import new_run_folder
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to ``path`` and read back.
+
+    What follows reads the written files, so the write's shuffle files are
+    removed as soon as it ends, not when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Scratch:
     """Writes intermediate results to the cluster's shared folder and removes its own files again.
 
@@ -20,8 +39,7 @@ class Scratch:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written as Parquet and read back."""
         path = f"{self.folder}/{len(self.paths)}-{name}"
-        df.write.option("compression", "zstd").parquet(path)
-        back = self.spark.read.schema(df.schema).parquet(path)
+        back = write_and_read(df, path)
         self.paths[id(back)] = path, back  # the reference keeps the id from being used again
         return back
 

@@ -188,14 +188,15 @@ def set_segments(texts: DataFrame, order: GlobalOrder) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` (with sizes ``na``, ``nb``) that reach ``percent``; overlaps are counted per fragment, then summed."""
-    def side(name: str) -> DataFrame:
-        return segments.select(F.col("set_id").alias(f"{name}_id"), F.col("fragment").alias(f"{name}_fragment"), F.col("shingles").alias(f"{name}_shingles"))
-
-    return (pairs.join(side("a"), F.col("a") == F.col("a_id"))
-            .join(side("b"), (F.col("b") == F.col("b_id")) & (F.col("a_fragment") == F.col("b_fragment")))
-            .select("a", "b", "na", "nb", F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long").alias("partial"))
-            .groupBy("a", "b", "na", "nb").agg(F.sum("partial").alias("common"))
+    """The pairs ``a``, ``b`` (with sizes ``na``, ``nb``) that reach ``percent``; overlaps are counted per fragment, then summed.
+
+    Pairs go to the segments first, so that only segments of paired sets are
+    shuffled where the pairs are few.
+    """
+    wanted = pairs.withColumn("set_id", F.explode(F.array("a", "b")))
+    return (wanted.join(segments, "set_id").groupBy("a", "b", "na", "nb", "fragment")
+            .agg(F.collect_list("shingles").alias("both")).where("size(both) = 2")
+            .groupBy("a", "b", "na", "nb").agg(F.sum(F.expr("size(array_intersect(both[0], both[1]))")).alias("common"))
             .where(f"100 * common >= {percent} * (na + nb - common)").select("a", "b"))
 
 
@@ -226,7 +227,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", width: int = 5, percent
                             .withColumn("close", close).where("close").drop("close"), "shared-shingles")
     # Whole sets are needed only of texts that share a shingle. Their hashes are few, so Spark
     # sends them to the texts where they fit; a clash of hashes only adds a set that nothing asks for.
-    needed = members.select("text_hash").distinct()
+    needed = scratch.write(members.select("text_hash").distinct(), "texts-to-compare")
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").join(needed, "text_hash", "left_semi")
     segments = scratch.write(set_segments(texts, order).groupBy("set_id", "fragment").agg(F.any_value("shingles").alias("shingles")), "segments")
     members = members.drop("text_hash")
