@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import zlib
 
@@ -289,3 +290,16 @@ def test_pieces_equal_the_library(spark, docs):
     for r in pieces.decode(pieces.encode(short, table), table).collect():
         assert r["ids"] == model.encode(texts[r["doc_id"]])
         assert zlib.crc32(r["text"].encode()) == zlib.crc32(texts[r["doc_id"]].encode())
+
+
+def test_pieces_of_long_words_and_repeated_keys(spark):
+    """A text without spaces is one long word, which must not take the square of its length."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["aaaa" + "thequickbrownfox" * 20_000, "  two  spaces ", "aaaaaaa 漢字 ☃", "", None]
+    rows = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    vocabulary = pieces.piece_table(spark)
+    found = pieces.decode(pieces.encode(rows, vocabulary), vocabulary)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["ids"] for r in found.collect()) == sorted(model.encode(t) if t else [] for t in texts)
