@@ -30,6 +30,21 @@ def test_held_out_texts_are_told_apart(spark):
     assert [scores[i] >= 0.5 for i in (-1, -2, -3, -4, -5)] == [False, False, False, False, True]
 
 
+def test_insults_that_no_list_has_are_learned(spark):
+    """The insult is made up for the test, as are its endings; only labels tell that it is one."""
+    draw = random.Random(2)
+    rows = []
+    for i in range(1_200):
+        text = made_up_text(draw, False, 60).split()
+        if i % 8 == 0:
+            text[draw.randrange(60)] = "grumpf" + draw.choice("abcdefghijklmnopqrstuvwxyz") + draw.choice("aeiou")
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(800)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(docs.where("doc_id < 800"), labels)
+    assert all((model.score(text) >= 0.5) == (i % 8 == 0) for i, text in rows[800:])
+
+
 def test_without_labels_or_texts(spark):
     draw = random.Random(1)
     docs = spark.createDataFrame([(i, made_up_text(draw, i % 10 == 0, 50)) for i in range(500)], "doc_id long, text string")
