@@ -61,6 +61,15 @@ def test_token_files_read_single_tokens():
     assert file.read(600, 1_700).tolist() == ids[600:1_700].tolist()
 
 
+def test_token_files_take_one_python_worker_a_task(docs, tmp_path, monkeypatch):
+    """Two passes in a row would hold two workers, and a file's ids twice, on every core."""
+    passes, frame = [], type(docs)
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, *rest: passes.append(1) or run(self, *rest))
+    token_files.write_token_files(docs, read_tokenizer(), str(tmp_path / "files"))
+    assert len(passes) == 1
+
+
 def test_starts_follow_the_order_of_files(spark):
     # File names made up for the test; a part of their random middle looks like a file number.
     names = [f"part-0000{part}-6b1f0a52-77aa-c1d2-c345-0123456789ab-c00{n}.txt" for part in range(2) for n in range(4)]
@@ -241,6 +250,23 @@ def test_similarity_join_matches_brute_force(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_pairs_grow_with_the_texts_not_their_square(spark, monkeypatch):
+    """Near copies of one text that are too far from each other: only the text itself links them."""
+    base = made_up_text(4, 300).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 121):
+        copy, draw = list(base), random.Random(i)
+        for at in draw.sample(range(5, 295, 10), 5):
+            copy[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    compared = []
+    similar = similarity_join._similar
+    monkeypatch.setattr(similarity_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    found = similarity_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) < 4 * len(rows)
+
+
 def test_one_row_per_group_stays_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     texts = [made_up_text(i % 12, 40) for i in range(16)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(str(tmp_path / "docs"))
