@@ -267,6 +267,20 @@ def test_pairs_grow_with_the_texts_not_their_square(spark, monkeypatch):
     assert sum(compared) < 4 * len(rows)
 
 
+def test_only_texts_of_close_pairs_are_read_again(spark, monkeypatch):
+    """Texts that share some sentences meet in many buckets, but only the two near copies can be similar."""
+    draw = random.Random(5)
+    sentences = [[f"s{i}w{j}" for j in range(10)] for i in range(40)]
+    texts = [" ".join(w for s in draw.sample(sentences, 12) for w in s) for _ in range(80)]
+    texts.append(texts[7] + " more")
+    read = []
+    segments = similarity_join.set_segments
+    monkeypatch.setattr(similarity_join, "set_segments", lambda texts, order: read.append(texts.distinct().count()) or segments(texts, order))
+    found = similarity_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i for i in range(80)} | {80: 7}
+    assert sum(read) <= 4
+
+
 def test_one_row_per_group_stays_when_files_are_split_anew(spark, tmp_path, monkeypatch):
     texts = [made_up_text(i % 12, 40) for i in range(16)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(str(tmp_path / "docs"))
