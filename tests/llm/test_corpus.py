@@ -227,6 +227,21 @@ def test_much_copied_texts_are_learned(spark):
     assert lang.tolist() == ["de"] + ["en"] * 5
 
 
+def test_components_are_looked_up_once_a_set(spark, monkeypatch):
+    """Made-up copies that share many shingles: what is joined with the groups has a row for each set, not for each shingle."""
+    texts = [f"{made_up_text(group, 200)} {made_up_text(100 + copy, 3)}" for group in range(3) for copy in range(8)]
+    write, written = similarity_join.Scratch.write, {}
+
+    def noted(self, df, name):
+        written[name] = write(self, df, name)
+        return written[name]
+
+    monkeypatch.setattr(similarity_join.Scratch, "write", noted)
+    found = similarity_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=4, percent=85).collect()
+    assert sorted(r["component_id"] for r in found) == [0] * 8 + [8] * 8 + [16] * 8
+    assert written["partnered-sets"].count() == len(texts) < written["shared-shingles"].count()
+
+
 def test_similarity_join_matches_brute_force(spark):
     draw = random.Random(3)
     texts = []
