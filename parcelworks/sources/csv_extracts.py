@@ -65,6 +65,9 @@ def _unique_names(names: list[str]) -> list[str]:
 def numbered_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> DataFrame:
     """The lines of the files, with the split they lie in, their place in it, and the quotes up to their end.
 
+    ``paired`` says whether a line's own quotes are even in number, and ``even`` how many
+    earlier lines of the split end after an even number of quotes.
+
     Written once, as another read could cut the files differently.
     """
     lines = (spark.read.option("lineSep", "\n").format("text").load(paths) if encoding.upper() == "UTF-8"
@@ -72,26 +75,31 @@ def numbered_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8
     placed = lines.select(F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("split"), F.coalesce("value", F.lit("")).alias("line"))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, place, quotes = None, 0, 0
+        here, place, quotes, even = None, 0, 0, 0
         for batch in batches:
             counts = pc.count_substring(batch["line"], '"').to_pylist()
-            places, sums = [], []
+            places, sums, evens = [], [], []
             for at, n in zip(zip(batch["source_file"].to_pylist(), batch["split"].to_pylist()), counts):
                 if at != here:
-                    here, place, quotes = at, 0, 0
+                    here, place, quotes, even = at, 0, 0, 0
+                evens.append(even)
                 place, quotes = place + 1, quotes + n
+                even += quotes % 2 == 0
                 places.append(place)
                 sums.append(quotes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64()), pa.array(sums, pa.int64())],
-                                             ["source_file", "split", "line", "place", "quotes"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64()), pa.array(sums, pa.int64()), pa.array([n % 2 == 0 for n in counts], pa.bool_()), pa.array(evens, pa.int64())],
+                                             ["source_file", "split", "line", "place", "quotes", "paired", "even"])
 
     path = new_run_folder(spark, "raw-lines")
-    write_parquet(placed.mapInArrow(number, "source_file string, split long, line string, place long, quotes long"), path)
+    write_parquet(placed.mapInArrow(number, "source_file string, split long, line string, place long, quotes long, paired boolean, even long"), path)
     return spark.read.parquet(path)
 
 
 def raw_records(lines: DataFrame) -> DataFrame:
-    """``source_file``, ``row_no`` (0 for the header) and ``record`` of every record, whatever splits its lines lie in."""
+    """``source_file``, ``row_no`` (0 for the header) and ``record`` of every record, whatever splits its lines lie in.
+
+    Only the lines of records with line breaks are shuffled; any other line is a record.
+    """
     odd = F.col("quotes") % 2 == 1
     # How many records end in a split depends on whether it starts inside quotes.
     splits = lines.groupBy("source_file", "split").agg(F.max("quotes").alias("all_quotes"), F.count_if(~odd).alias("outside"), F.count_if(odd).alias("inside"))
@@ -99,13 +107,14 @@ def raw_records(lines: DataFrame) -> DataFrame:
     splits = splits.withColumn("open", F.coalesce(F.sum("all_quotes").over(before), F.lit(0)) % 2 == 1)
     splits = splits.withColumn("done", F.coalesce(F.sum(F.when(F.col("open"), F.col("inside")).otherwise(F.col("outside"))).over(before), F.lit(0)))
     ends = F.when(F.col("open"), odd).otherwise(~odd)
-    in_order = Window.partitionBy("source_file", "split").orderBy("place")
-    earlier = F.coalesce(F.sum(ends.cast("long")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = (lines.join(splits.select("source_file", "split", "open", "done"), ["source_file", "split"])
-                .select("source_file", (F.col("done") + earlier).alias("row_no"), "split", "place", "line"))
+    earlier = F.when(F.col("open"), F.col("place") - 1 - F.col("even")).otherwise(F.col("even"))  # records that end before the line
+    numbered = (lines.join(F.broadcast(splits.select("source_file", "split", "open", "done")), ["source_file", "split"])  # a row per split
+                .select("source_file", (F.col("done") + earlier).alias("row_no"), "split", "place", "line", (ends & F.col("paired")).alias("whole")))
     parts = F.array_sort(F.collect_list(F.struct("split", "place", "line")))
     text = F.array_join(F.transform(parts, lambda p: p["line"]), "\n")
-    return numbered.groupBy("source_file", "row_no").agg(F.regexp_replace(text, "\r$", "").alias("record"))
+    broken = numbered.where("NOT whole").groupBy("source_file", "row_no").agg(text.alias("record"))
+    records = numbered.where("whole").select("source_file", "row_no", F.col("line").alias("record")).unionByName(broken)
+    return records.withColumn("record", F.regexp_replace("record", "\r$", ""))
 
 
 def read_monthly_csv(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> DataFrame:
@@ -117,9 +126,7 @@ def read_monthly_csv(spark: SparkSession, paths: list[str], encoding: str = "UTF
     """
     if not paths:
         raise ValueError("no extract files to read")
-    path = new_run_folder(spark, "raw-records")
-    write_parquet(raw_records(numbered_lines(spark, paths, encoding)), path)
-    records = spark.read.parquet(path)
+    records = raw_records(numbered_lines(spark, paths, encoding))
     headers = {r["source_file"]: _unique_names([c.strip() for c in next(csv.reader([r["record"]]), [])])
                for r in records.where("row_no = 0").collect()}  # a row per file
     names = list(dict.fromkeys(c for header in headers.values() for c in header))

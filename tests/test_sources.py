@@ -39,6 +39,22 @@ def test_drifting_headers_quotes_and_latin1(spark, tmp_path):
     assert back.collect()[0]["City"] == "Café Heights"
 
 
+def test_extract_text_is_stored_once(spark, tmp_path, monkeypatch):
+    """Made-up lines, some with line breaks inside quotes, read in splits of a few bytes."""
+    records = [(str(i), f'a "b"\n{i}\n' if i % 3 else f"plain {i}") for i in range(40)]
+    _write(tmp_path / "SoldExtract202405.csv", "ListingKey,PublicRemarks\r\n" + "".join('{},"{}"\r\n'.format(k, t.replace('"', '""')) for k, t in records))
+    write, written = csv_extracts.write_parquet, []
+    monkeypatch.setattr(csv_extracts, "write_parquet", lambda df, path: written.append(path) or write(df, path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        rows = csv_extracts.read_monthly_csv(spark, [str(tmp_path / "SoldExtract202405.csv")]).orderBy("row_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["row_no"], r["ListingKey"], r["PublicRemarks"]) for r in rows] == [(i + 1, k, t) for i, (k, t) in enumerate(records)]
+    assert len(written) == 1
+
+
 def test_repeated_header_names_are_numbered():
     assert csv_extracts._unique_names(["a", "b", "a", "a"]) == ["a", "b", "a.1", "a.2"]
 
