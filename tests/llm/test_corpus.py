@@ -223,8 +223,15 @@ def test_only_known_languages_stay(spark):
 def test_much_copied_texts_are_learned(spark):
     rows = spark.range(3_000).select(F.lit("de").alias("lang"), F.lit("das haus am fluss").alias("text"))
     rows = rows.union(spark.range(30).select(F.lit("en"), F.concat(F.lit("the house by the river "), F.col("id").cast("string"))))
-    _, lang = language.training_sample(rows, per_language=5)
-    assert lang.tolist() == ["de"] + ["en"] * 5
+    learned = [r["lang"] for r in language.labelled_features(rows).collect()]
+    assert sorted(learned) == ["de"] + ["en"] * 30
+    assert language.fit_language_model(rows).predict("das haus am fluss")[0] == "de"
+
+
+def test_every_labelled_text_is_learned(spark):
+    """Made-up texts: each of 3000 has a word of its own, so leaving any out would show in the count."""
+    rows = spark.range(3_000).select(F.lit("en").alias("lang"), F.concat(F.lit("the house by the river "), F.col("id").cast("string")).alias("text"))
+    assert language.labelled_features(rows).count() == 3_000
 
 
 def test_components_are_looked_up_once_a_set(spark, monkeypatch):
