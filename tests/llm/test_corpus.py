@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parcelworks.llm import (language, licenses, packing, pieces, quality_rules, sharding, similarity_join, token_files,
+from parcelworks.llm import (components, language, licenses, packing, pieces, quality_rules, sharding, similarity_join, token_files,
                              vector_search, web_archive)
 from parcelworks.llm.tokens import read_tokenizer, with_token_ids
 from parcelworks.plans.stages import new_run_folder
@@ -249,6 +249,21 @@ def test_components_are_looked_up_once_a_set(spark, monkeypatch):
     assert written["partnered-sets"].count() == len(texts) < written["shared-shingles"].count()
 
 
+def test_components_of_chains_and_pairs(spark, monkeypatch):
+    """Pairs are joined with one written table; a chain of links takes more, but far fewer than it has links."""
+    write, written = components.Scratch.write, []
+    monkeypatch.setattr(components.Scratch, "write", lambda self, df, name: written.append(name) or write(self, df, name))
+
+    def found(links):
+        return sorted(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+
+    assert found([(2 * i, 2 * i + 1) for i in range(50)] + [(7, 6), (3, 3)]) == [(2 * i + 1, 2 * i) for i in range(50)]
+    assert len(written) == 1
+    nodes = random.Random(2).sample(range(40), 40)
+    assert found(list(zip(nodes, nodes[1:]))) == [(i, 0) for i in range(1, 40)]
+    assert len(written) < 10
+
+
 def test_similarity_join_matches_brute_force(spark):
     draw = random.Random(3)
     texts = []
