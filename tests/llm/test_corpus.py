@@ -54,6 +54,28 @@ def test_packing_keeps_every_token_once(docs):
     assert packing.pack_documents(docs.limit(0), read_tokenizer()).count() == 0
 
 
+def test_texts_reach_the_token_encoder_in_small_batches(spark, tmp_path, monkeypatch):
+    """Forty made-up texts of a megabyte each: no batch holds more than a few of them."""
+    encode, seen = token_files.encode_batches, str(tmp_path / "sizes")
+
+    def noted(batches, *args):
+        def sized():
+            for batch in batches:
+                with open(seen, "a") as f:
+                    f.write(f"{batch.nbytes}\n")
+                yield batch
+        return encode(sized(), *args)
+
+    monkeypatch.setattr(token_files, "encode_batches", noted)
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 95_000).alias("text"))
+    before = spark.conf.get(token_files.BATCH_LIMIT)
+    token_files.write_token_files(docs, read_tokenizer(), str(tmp_path / "files"))
+    with open(seen) as f:
+        sizes = list(map(int, f))
+    assert sum(sizes) > 40_000_000 and max(sizes) < 2 * token_files.BATCH_BYTES
+    assert spark.conf.get(token_files.BATCH_LIMIT) == before
+
+
 def test_token_files_read_single_tokens():
     ids = np.array([0, 255, 256, 70_000, 3] * 400, "<u4")
     file = token_files.TokenFile(token_files.write_codes([4, None], [ids[:7].tobytes(), ids[7:].tobytes()]))
